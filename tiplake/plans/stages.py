@@ -40,3 +40,15 @@ def partitioned_table(spark: SparkSession, source_dir: str, rebuild: bool = Fals
 
 def unique_raw(spark: SparkSession, source_dir: str) -> DataFrame:
     return distinct_trips(raw_trips(spark, source_dir))
+
+
+def features_table(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
+    """The feature table in the features zone, partitioned by split."""
+    from tiplake.operators.features import build_features
+    from tiplake.schemas import FEATURE_TABLE_COLUMNS
+
+    path = lake_path(spark, source_dir, "features", "v1")
+    if rebuild or not is_complete(spark, path):
+        feats = build_features(clean_table(spark, source_dir))
+        feats.write.mode("overwrite").option("compression", "snappy").partitionBy("split").parquet(path)
+    return spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
