@@ -18,6 +18,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def reachable(spark: SparkSession, path: str) -> bool:
+    """``exists`` that answers False for a store this cluster cannot open."""
+    try:
+        return exists(spark, path)
+    except Exception:  # no file system for the scheme, or no access
+        return False
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds at least one file not starting with '.' or '_'."""
     fs, hpath = _fs_path(spark, path)

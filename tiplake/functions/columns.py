@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "col_or_name", "duration_minutes", "seconds_between", "truncate_time", "iso_weekday",
+    "col_or_name", "try_cast", "duration_minutes", "seconds_between", "truncate_time", "iso_weekday",
     "is_weekend", "is_rush_hour", "safe_div", "clip_nonnegative", "clip_strict",
     "tip_band", "TIP_BANDS", "round_dp", "usage_cost", "decode_key", "mask_ipv4",
     "mask_tail", "to_number", "format_4dp", "format_sig6", "epoch_seconds",
@@ -21,6 +21,11 @@ def col_or_name(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def try_cast(c, kind: str) -> Column:
+    """Cast that gives NULL instead of failing on unreadable input."""
+    return col_or_name(c).try_cast(kind)
+
+
 def seconds_between(start, end) -> Column:
     """Whole elapsed seconds from ``start`` to ``end`` (bigint)."""
     return F.timestamp_diff("SECOND", col_or_name(start), col_or_name(end))
@@ -129,7 +134,7 @@ def to_number(c) -> Column:
     return (F.when(x.isNull() | (x == ""), F.lit(None).cast("double"))
             .when(F.lower(x) == "true", F.lit(1.0))
             .when(F.lower(x) == "false", F.lit(0.0))
-            .otherwise(F.try_cast(x, "double")))
+            .otherwise(try_cast(x, "double")))
 
 
 def format_4dp(c) -> Column:

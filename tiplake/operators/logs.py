@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiplake.functions.columns import truncate_time
+from tiplake.functions.columns import truncate_time, try_cast
 
 LANDING_GROUP = "/fn/raw-row-counter"
 SCORER_GROUP = "/fn/tips-scorer"
@@ -54,23 +54,27 @@ def alarm_transitions(counts: DataFrame, start: str = "window_start", errors: st
 
 
 def landing_lines(logs: DataFrame) -> DataFrame:
-    """LANDED and SKIP lines of the landing counter as per-file statistics."""
+    """LANDED and SKIP lines of the landing counter as per-file statistics.
+    The status word starts the text after the line's tab-separated prefix;
+    the key is the next token and the numbers are read after the key."""
     body = F.element_at(F.split(F.col("message"), "\t"), -1)
     status = F.regexp_extract(body, r"^(LANDED|SKIP)(\s|$)", 1)
+    rest = F.regexp_extract("_body", r"^(?:LANDED|SKIP)\s+\S+(.*)$", 1)
+
+    def number(pattern: str, kind: str) -> F.Column:
+        text = F.regexp_replace(F.regexp_extract("_rest", pattern, 1), ",", "")
+        return try_cast(F.nullif(text, F.lit("")), kind)
+
+    landed = F.col("status") == "LANDED"
     return (logs.select("event_id", "ts", body.alias("_body"), status.alias("status"))
             .where(F.col("status") != "")
-            .select(
-                "event_id", "ts", "status",
-                F.regexp_extract("_body", r"^(?:LANDED|SKIP)\s+(\S+)", 1).alias("key"),
-                F.try_cast(F.nullif(F.regexp_replace(
-                    F.regexp_extract("_body", r"([0-9][0-9.,]*)\s*MB", 1), ",", ""), F.lit("")), "double").alias("size_mb"),
-                F.when(F.col("status") == "LANDED", F.try_cast(F.nullif(F.regexp_replace(
-                    F.regexp_extract("_body", r"([0-9][0-9,]*)\s+rows", 1), ",", ""), F.lit("")), "bigint")).alias("rows"),
-                F.when(F.col("status") == "LANDED", F.try_cast(F.nullif(
-                    F.regexp_extract("_body", r"([0-9]+)\s+cols", 1), F.lit("")), "int")).alias("cols"),
-                F.when(F.col("status") == "LANDED", F.try_cast(F.nullif(
-                    F.regexp_extract("_body", r"([0-9]+)\s+row groups", 1), F.lit("")), "int")).alias("row_groups"),
-            ))
+            .withColumn("_rest", rest)
+            .select("event_id", "ts", "status",
+                    F.regexp_extract("_body", r"^(?:LANDED|SKIP)\s+(\S+)", 1).alias("key"),
+                    number(r"([0-9][0-9.,]*)\s*MB", "double").alias("size_mb"),
+                    F.when(landed, number(r"([0-9][0-9,]*)\s+rows", "bigint")).alias("rows"),
+                    F.when(landed, number(r"([0-9]+)\s+cols", "int")).alias("cols"),
+                    F.when(landed, number(r"([0-9]+)\s+row groups", "int")).alias("row_groups")))
 
 
 # Training metrics written as 'name=value;' in job logs: name and the value pattern.
@@ -88,13 +92,13 @@ def job_metrics(logs: DataFrame) -> DataFrame:
     job = F.substring_index("log_stream", "/", 1)
     per_metric = [
         F.struct(F.lit(name).alias("metric"),
-                 F.element_at(F.regexp_extract_all(
-                     "message", F.lit(name.replace(".", r"\.") + "=(" + pattern + ");"), 1), -1).alias("raw"))
+                 F.try_element_at(F.regexp_extract_all(
+                     "message", F.lit(name.replace(".", r"\.") + "=(" + pattern + ");"), F.lit(1)), F.lit(-1)).alias("raw"))
         for name, pattern in JOB_METRICS
     ]
     found = (logs.select(job.alias("job_name"), "ts", "event_id",
                          F.explode(F.filter(F.array(*per_metric), lambda m: m["raw"].isNotNull())).alias("m"))
-             .select("job_name", "ts", "event_id", "m.metric", F.try_cast("m.raw", "double").alias("value")))
+             .select("job_name", "ts", "event_id", "m.metric", try_cast("m.raw", "double").alias("value")))
     return (found.groupBy("job_name", "metric")
             .agg(F.max_by("value", F.struct("ts", "event_id")).alias("value")))
 
@@ -103,8 +107,8 @@ def cold_start_report(reports: DataFrame, minutes: int = 5) -> DataFrame:
     """From REPORT lines in (T - minutes, T], T the latest of them: the latest
     initialization time and the count and median of warm durations."""
     latest = reports.agg(F.max("ts").alias("_t"))
-    init = F.try_cast(F.nullif(F.regexp_extract("message", r"Init Duration:\s*([0-9.]+)", 1), F.lit("")), "double")
-    dur = F.try_cast(F.nullif(F.regexp_extract("message", r"Duration:\s*([0-9.]+)", 1), F.lit("")), "double")
+    init = try_cast(F.nullif(F.regexp_extract("message", r"Init Duration:\s*([0-9.]+)", 1), F.lit("")), "double")
+    dur = try_cast(F.nullif(F.regexp_extract("message", r"Duration:\s*([0-9.]+)", 1), F.lit("")), "double")
     recent = (reports.crossJoin(F.broadcast(latest))
               .where((F.col("ts") > F.col("_t") - F.expr(f"INTERVAL {minutes} MINUTES")) & (F.col("ts") <= F.col("_t")))
               .select("ts", "event_id", F.col("message").contains("Init Duration").alias("_cold"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiplake.functions.columns import round_dp, usage_cost
+from tiplake.functions.columns import round_dp, usage_cost, try_cast
 from tiplake.operators.windows import global_row_number
 
 # Hyperparameter keys of the tip trainer and their column names.
@@ -33,7 +33,12 @@ def json_number(text) -> F.Column:
     """Decode JSON text once: a number, or a string holding a number, gives
     that number; anything else is NULL."""
     inner = F.try_element_at(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), F.lit(1))
-    return F.try_cast(inner, "double")
+    return try_cast(inner, "double")
+
+
+def metric_value(metrics: str, name: str) -> F.Column:
+    """Value of the first entry called ``name`` in a list of (metric_name, value)."""
+    return F.try_element_at(F.filter(metrics, lambda m: m["metric_name"] == F.lit(name)), F.lit(1))["value"]
 
 
 def run_table(jobs: DataFrame, prefix: str = "tips-gbm-", hourly_rate: float = HOURLY_RATE) -> DataFrame:
@@ -41,8 +46,7 @@ def run_table(jobs: DataFrame, prefix: str = "tips-gbm-", hourly_rate: float = H
     billed seconds (0 if unknown), cost and artifact."""
     params = F.from_json("hyperparameters", "map<string,string>")
     cols = [json_number(F.try_element_at(params, F.lit(k))).alias(name) for k, name in RUN_PARAMS]
-    mets = [round_dp(F.try_element_at(F.filter("final_metrics", lambda m, k=k: m["metric_name"] == k), F.lit(1))["value"], 4)
-            .alias(name) for k, name in RUN_METRICS]
+    mets = [round_dp(metric_value("final_metrics", k), 4).alias(name) for k, name in RUN_METRICS]
     billed = F.coalesce(F.col("billable_seconds"), F.lit(0)).cast("bigint")
     return (jobs.where((F.col("status") == "Completed") & F.col("job_name").startswith(prefix))
             .select("job_name", *cols, *mets, billed.alias("billable_s"),
