@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tiplake import fs
 
-from tiplake.functions.columns import clip_nonnegative
 from tiplake.models import boosting as gb
 from tiplake.models.evaluation import batch_score, holdout_report, scorecard_metrics, to_json
+from tiplake.models.serving import score_parsed_requests
 from tiplake.operators import features as feat
 from tiplake.operators.metrics import band_report, gate
 from tiplake.operators.sampling import sample_exact
@@ -259,27 +259,6 @@ def train_evaluate_promote(spark: SparkSession, source_dir: str, max_mae: float
 
 
 
-def score_parsed_requests(model: PipelineModel, parsed: DataFrame) -> DataFrame:
-    """Score validated requests: one row per request with predictions floored
-    at 0 (2 dp) in input order, the count and the ignored keys; NULL for a
-    rejected request.  Trips are exploded, scored in one pass and gathered
-    per request (at most 1,000 trips each)."""
-    from tiplake.operators import requests as req
-    accepted = parsed.where(F.col("status") == 200)
-    trips = accepted.select("request_id", F.posexplode("trips").alias("pos", "trip"))
-    scored = gb.predict(model, req.trip_features(trips).drop("trip"), "_p")
-    gathered = (scored.groupBy("request_id")
-                .agg(F.array_sort(F.collect_list(F.struct("pos", F.round(clip_nonnegative("_p"), 2).alias("p"))))
-                     .alias("_ps")))
-    keys = accepted.select("request_id", "status", "n", req.ignored_keys(F.col("trips")).alias("ignored_keys"))
-    ok = keys.join(gathered, "request_id").select(
-        "request_id", "status", "n", F.transform("_ps", lambda x: x["p"]).alias("predicted_tip"), "ignored_keys")
-    rejected = parsed.where(F.col("status") != 200).select(
-        "request_id", "status", F.lit(None).cast("int").alias("n"),
-        F.lit(None).cast("array<double>").alias("predicted_tip"), F.lit(None).cast("array<string>").alias("ignored_keys"))
-    return ok.unionByName(rejected)
-
-
 def score_request_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every logged JSON request with the tip model (loaded once)."""
     from tiplake.operators import requests as req
@@ -289,6 +268,7 @@ def score_request_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_parsed_requests(model, req.parse_requests(logged))
 
 
+
 def score_csv_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """One prediction per line of CSV payloads (16 features, -1 missing)."""
     from tiplake.functions.columns import clip_strict

@@ -22,14 +22,41 @@ def distinct_trips(df: DataFrame, key: str = "trip_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def landing_month(source_file: str = "source_file") -> F.Column:
+    """The YYYY-MM landing folder of a trip file ('other' when absent)."""
+    month = F.regexp_extract(F.col(source_file), r"(?:^|/)(\d{4}-\d{2})/", 1)
+    return F.coalesce(F.nullif(month, F.lit("")), F.lit("other"))
+
+
 def new_trips(batch: DataFrame, existing: DataFrame | None, key: str = "trip_id") -> DataFrame:
-    """Rows of ``batch`` whose trip id is not yet in ``existing``, once each."""
-    fresh = distinct_trips(batch, key)
+    """Rows of ``batch`` whose trip id is not yet in ``existing``, once each.
+
+    A re-delivered record is an identical copy, so it carries the same
+    landing month; ``existing`` is partitioned by that month and only the
+    months present in the batch are read for the check (a handful of small
+    values reach the driver), so the check does not scan the whole zone.
+    """
+    fresh = distinct_trips(batch, key).withColumn("source_month", landing_month())
     if existing is not None:
-        fresh = fresh.join(existing.select(key), key, "left_anti")
+        months = [r[0] for r in fresh.select("source_month").distinct().collect()]
+        seen = existing.where(F.col("source_month").isin(months)).select("source_month", key)
+        fresh = fresh.join(seen, ["source_month", key], "left_anti")
     return fresh
 
 
+def read_raw_zone(spark: SparkSession, path: str) -> DataFrame:
+    """The raw zone as stored (declared types, partitioned by landing month)."""
+    return spark.read.parquet(path)
+
+
+def append_new_trips(batch: DataFrame, target: str) -> None:
+    """Append the batch's unseen trip ids to the raw zone at ``target``."""
+    spark = batch.sparkSession
+    existing = read_raw_zone(spark, target) if fs.has_data_files(spark, target) else None
+    (new_trips(batch.select(*RAW_TRIP_COLUMNS), existing)
+     .write.mode("append").option("compression", "snappy").partitionBy("source_month").parquet(target))
+
+
 def ingest_raw_trips(spark: SparkSession, source: str, target: str, table: str | None = None) -> DataFrame:
     """Land trip files into the raw zone.
 
@@ -37,28 +64,18 @@ def ingest_raw_trips(spark: SparkSession, source: str, target: str, table: str |
     (or after a failed run, whose files Spark's commit protocol never
     published) over the same or a grown input keeps one row per trip id.
     """
-    batch = read_raw_trips(spark, source).select(*RAW_TRIP_COLUMNS)
-    existing = read_raw_trips(spark, target) if fs.has_data_files(spark, target) else None
-    new_trips(batch, existing).write.mode("append").option("compression", "snappy").parquet(target)
+    append_new_trips(read_raw_trips(spark, source), target)
     if table:
-        register_external(spark, table, target, "parquet", RAW_TRIP_SCHEMA)
-    return read_raw_trips(spark, target)
+        register_external(spark, table, target, "parquet")
+    return read_raw_zone(spark, target).select(*RAW_TRIP_COLUMNS)
 
 
 def register_external(spark: SparkSession, table: str, path: str, fmt: str, schema=None,
                       options: dict | None = None) -> None:
-    """Register an external table over a folder if it is not registered yet."""
-    cols = f"({_ddl(schema)})" if schema is not None else ""
-    opts = ", ".join(f"'{k}' '{v}'" for k, v in (options or {}).items())
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} {cols} USING {fmt} "
-        + (f"OPTIONS ({opts}) " if opts else "")
-        + f"LOCATION '{path}'"
-    )
-
-
-def _ddl(schema) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    """Register an external table over a folder if it is not registered yet
+    (partition folders are discovered)."""
+    from tiplake.sources.lake import register_external_table
+    register_external_table(spark, table, path, fmt, schema, options)
 
 
 def pickup_in(df: DataFrame, start: str, end: str, ts: str = "tpep_pickup_datetime") -> DataFrame:
