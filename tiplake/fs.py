@@ -73,3 +73,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to a ``dst`` that does not exist yet (atomic on HDFS and
+    local disks); False when ``dst`` already exists."""
+    fs, spath = _fs_path(spark, src)
+    _, dpath = _fs_path(spark, dst)
+    if fs.exists(dpath):
+        return False
+    fs.mkdirs(dpath.getParent())
+    return bool(fs.rename(spath, dpath))

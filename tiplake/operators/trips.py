@@ -26,7 +26,8 @@ def narrow_types(df: DataFrame) -> DataFrame:
 
 def clean_trips(raw: DataFrame, start: str = QUARTER_START, end: str = QUARTER_END) -> DataFrame:
     """The quarter's trips with positive distance and fare and a dropoff after
-    pickup (NULL in any test drops the trip), codes narrowed, ``trip_minutes`` added."""
+    pickup (NULL in any test drops the trip), codes narrowed, ``trip_minutes``
+    added; one row per trip id (re-delivered copies are identical)."""
     kept = pickup_in(raw, start, end).where(
         (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0)
         & (F.col("tpep_dropoff_datetime") > F.col("tpep_pickup_datetime")))
@@ -39,9 +40,9 @@ def with_year_month(df: DataFrame, ts: str = "tpep_pickup_datetime") -> DataFram
     return df.withColumns({"year": F.year(ts).cast("int"), "month": F.month(ts).cast("int")})
 
 
-def trip_count(raw: DataFrame, start: str = JANUARY[0], end: str = JANUARY[1]) -> DataFrame:
-    """Distinct trips with ``start <= pickup < end``."""
-    return pickup_in(raw, start, end).agg(F.count_distinct("trip_id").cast("bigint").alias("trips"))
+def trip_count(trips: DataFrame, start: str = JANUARY[0], end: str = JANUARY[1]) -> DataFrame:
+    """Trips (one row each) with ``start <= pickup < end``."""
+    return pickup_in(trips, start, end).agg(F.count(F.lit(1)).alias("trips"))
 
 
 def tips_by_payment(trips: DataFrame) -> DataFrame:

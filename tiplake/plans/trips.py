@@ -8,39 +8,37 @@ from pyspark.sql import functions as F
 from tiplake.operators import trips as ops
 from tiplake.plans import stages
 from tiplake.schemas import CLEAN_COLUMNS
-from tiplake.sources.trips import distinct_trips, pickup_in
+from tiplake.sources.trips import pickup_in
 
 
 def trip_count_in_range(spark: SparkSession, source_dir: str,
                         start: str = ops.JANUARY[0], end: str = ops.JANUARY[1]) -> DataFrame:
     """Distinct raw trips with pickup in ``[start, end)``."""
-    return ops.trip_count(stages.raw_trips(spark, source_dir).select("trip_id", "tpep_pickup_datetime"), start, end)
+    return ops.trip_count(stages.unique_raw(spark, source_dir).select("trip_id", "tpep_pickup_datetime"), start, end)
 
 
 def tips_by_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """January raw trips per payment type with their mean tip, busiest first."""
-    raw = stages.raw_trips(spark, source_dir).select("trip_id", "tpep_pickup_datetime", "payment_type", "tip_amount")
-    return ops.tips_by_payment(distinct_trips(pickup_in(raw, *ops.JANUARY)))
+    raw = stages.unique_raw(spark, source_dir).select("tpep_pickup_datetime", "payment_type", "tip_amount")
+    return ops.tips_by_payment(pickup_in(raw, *ops.JANUARY))
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """January trips and revenue per pickup day."""
-    raw = stages.raw_trips(spark, source_dir).select("trip_id", "tpep_pickup_datetime", "total_amount")
-    return ops.daily_revenue(distinct_trips(pickup_in(raw, *ops.JANUARY)))
+    raw = stages.unique_raw(spark, source_dir).select("tpep_pickup_datetime", "total_amount")
+    return ops.daily_revenue(pickup_in(raw, *ops.JANUARY))
 
 
 def monthly_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips per calendar month of pickup, stray dates included."""
-    raw = stages.raw_trips(spark, source_dir).select("trip_id", "tpep_pickup_datetime")
-    return ops.monthly_counts(distinct_trips(raw))
+    return ops.monthly_counts(stages.unique_raw(spark, source_dir).select("tpep_pickup_datetime"))
 
 
 def raw_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-pass quality profile of the raw trips."""
-    raw = stages.raw_trips(spark, source_dir).select(
-        "trip_id", "passenger_count", "trip_distance", "total_amount",
-        "tpep_pickup_datetime", "tpep_dropoff_datetime")
-    return ops.quality_profile(distinct_trips(raw))
+    raw = stages.unique_raw(spark, source_dir).select(
+        "passenger_count", "trip_distance", "total_amount", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    return ops.quality_profile(raw)
 
 
 def landing_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,7 +48,7 @@ def landing_file_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build (or rebuild) the clean trip table and return it as read back."""
+    """Build the clean trip table (Snappy Parquet, registered) and return it as read back."""
     return stages.clean_table(spark, source_dir, rebuild=True).select(*CLEAN_COLUMNS)
 
 
