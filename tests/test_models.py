@@ -85,3 +85,17 @@ def test_stopping_rules():
 
 def test_leaf_budget_maps_to_depth():
     assert [gb.BoostParams(max_leaves=n).depth for n in (15, 63, 255)] == [4, 6, 8]
+
+
+def test_promotion_runs_both_branches(spark):
+    import glob
+    from tiplake.plans.models import train_evaluate_promote
+    from tiplake.session import lake_path
+    src = data_dir("sf0.001")
+    passed = train_evaluate_promote(spark, src, max_mae=50.0).first()
+    failed = train_evaluate_promote(spark, src, max_mae=0.0).first()
+    assert passed.passed and passed.approved and not failed.passed and not failed.approved
+    runs = lake_path(spark, src, "runs").replace("file:", "")
+    approvals = glob.glob(f"{runs}/*/pipeline/*/approved/approved.json")
+    assert len(approvals) >= 1
+    assert all(os.path.exists(os.path.join(os.path.dirname(a), "model", "metadata")) for a in approvals)

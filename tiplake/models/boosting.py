@@ -75,7 +75,7 @@ def _regressor(p: BoostParams, rounds: int) -> GBTRegressor:
     return GBTRegressor(featuresCol="_features", labelCol=TARGET, predictionCol="prediction",
                         lossType="squared", maxIter=rounds, maxDepth=p.depth, stepSize=p.learning_rate / 2,
                         minInstancesPerNode=p.min_rows_per_leaf, maxBins=p.max_bins, seed=p.seed,
-                        subsamplingRate=p.subsample, featureSubsetStrategy=strategy, cacheNodeIds=True,
+                        subsamplingRate=p.subsample, featureSubsetStrategy=strategy, cacheNodeIds=False,
                         checkpointInterval=10)
 
 
@@ -155,7 +155,8 @@ def fit_early_stopped(train: DataFrame, p: BoostParams, valid: DataFrame | None
     else:
         fit_rows, check_rows = data, valid.select("trip_id", TARGET, *FEATURES)
         metric, choose = p.stop_metric, best_round
-    fit_rows = fit_rows.persist()
+    spread = max(fit_rows.rdd.getNumPartitions(), fit_rows.sparkSession.sparkContext.defaultParallelism)
+    fit_rows = fit_rows.repartition(spread, "trip_id").persist()
     check_rows = check_rows.persist()
     size = min(p.max_rounds, max(first_chunk, 2 * p.patience))
     while True:
