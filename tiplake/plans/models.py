@@ -94,17 +94,24 @@ def train_tip_model_validated(spark: SparkSession, source_dir: str) -> DataFrame
         "rounds int, valid_rows bigint, model_mae double, model_rmse double, model_r2 double, mean_mae double")
 
 
-def hyperparameter_sweep(spark: SparkSession, source_dir: str, configs=("default", "shallow", "deep", "slow")) -> DataFrame:
-    """Fit each named setting on one time split; append one run record each."""
+def hyperparameter_sweep(spark: SparkSession, source_dir: str, configs=("default", "shallow", "deep", "slow"),
+                         parallel: int = 4) -> DataFrame:
+    """Fit each named setting on one time split (no random folds); append one
+    run record each.  Settings are fitted concurrently from driver threads,
+    so their Spark jobs share the cluster instead of queueing."""
+    from concurrent.futures import ThreadPoolExecutor
     train, valid = _splits(spark, source_dir)
     train = train.persist()
-    rows = []
-    for name in configs:
+
+    def run(name: str):
         p = gb.NAMED_SETTINGS.get(name, gb.NAMED_SETTINGS["default"])
         t0 = time.time()
         fit = gb.fit_early_stopped(train, p)
         m = scorecard_metrics(fit.model, valid, 0.0, 0.2)
-        rows.append((name, fit.rounds, m["model_mae"], m["model_rmse"], m["model_r2"], round(time.time() - t0, 3)))
+        return (name, fit.rounds, m["model_mae"], m["model_rmse"], m["model_r2"], round(time.time() - t0, 3))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(configs)))) as pool:
+        rows = list(pool.map(run, configs))
     train.unpersist()
     out = spark.createDataFrame(rows, "config string, rounds int, valid_mae double, valid_rmse double, "
                                       "valid_r2 double, seconds double")
