@@ -15,8 +15,9 @@ ERROR_MARK = "[ERROR]"
 
 
 def distinct_events(logs: DataFrame, key: str = "event_id") -> DataFrame:
-    """A re-delivered log event (same id, identical row) counts once."""
-    return logs.dropDuplicates([key])
+    """A re-delivered log event (same id, identical row) counts once; whole-row
+    ``distinct`` combines copies map-side before the shuffle."""
+    return logs.distinct()
 
 
 def error_flag(message: str = "message") -> F.Column:

@@ -24,16 +24,18 @@ def narrow_types(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("int") for c in ("passenger_count", "ratecodeid", "payment_type")})
 
 
-def clean_trips(raw: DataFrame, start: str = QUARTER_START, end: str = QUARTER_END) -> DataFrame:
+def clean_trips(raw: DataFrame, start: str = QUARTER_START, end: str = QUARTER_END, dedupe: bool = True) -> DataFrame:
     """The quarter's trips with positive distance and fare and a dropoff after
     pickup (NULL in any test drops the trip), codes narrowed, ``trip_minutes``
-    added; one row per trip id (re-delivered copies are identical)."""
+    added; one row per trip id (re-delivered copies are identical).  Pass
+    ``dedupe=False`` for input that already holds one row per trip id."""
     kept = pickup_in(raw, start, end).where(
         (F.col("trip_distance") > 0) & (F.col("fare_amount") > 0)
         & (F.col("tpep_dropoff_datetime") > F.col("tpep_pickup_datetime")))
     out = narrow_types(kept).withColumn(
         "trip_minutes", duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime"))
-    return distinct_trips(out.select(*CLEAN_COLUMNS))
+    out = out.select(*CLEAN_COLUMNS)
+    return distinct_trips(out) if dedupe else out
 
 
 def with_year_month(df: DataFrame, ts: str = "tpep_pickup_datetime") -> DataFrame:

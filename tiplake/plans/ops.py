@@ -115,7 +115,7 @@ def approx_latency_percentiles(spark: SparkSession, source_dir: str) -> DataFram
 # Audit, storage, cost, tags
 
 def audit_trail(spark: SparkSession, source_dir: str) -> DataFrame:
-    events = _table(spark, source_dir, "audit_events").dropDuplicates(["event_id"])
+    events = _table(spark, source_dir, "audit_events").distinct()
     return storage.audit_trail(events)
 
 
@@ -136,7 +136,7 @@ def tagged_resource_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_cost(spark: SparkSession, source_dir: str) -> DataFrame:
-    return storage.monthly_cost(_table(spark, source_dir, "usage_costs").dropDuplicates(["line_id"]))
+    return storage.monthly_cost(_table(spark, source_dir, "usage_costs").distinct())
 
 
 # Reference SQL (DuckDB).

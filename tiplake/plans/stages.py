@@ -56,7 +56,8 @@ def unique_raw(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_table(spark: SparkSession, source_dir: str, rebuild: bool = False) -> DataFrame:
     """The clean trip table in the processed zone, registered as ``<db>.clean_trips``."""
     def build(tmp: str) -> None:
-        ops.clean_trips(unique_raw(spark, source_dir)).write.option("compression", "snappy").parquet(tmp)
+        clean = ops.clean_trips(unique_raw(spark, source_dir), dedupe=False)
+        clean.write.option("compression", "snappy").parquet(tmp)
     path = publish(spark, lake_path(spark, source_dir, "processed", "clean_trips"), build, rebuild)
     table = f"{db(spark, source_dir)}.clean_trips"
     if rebuild:

@@ -16,10 +16,12 @@ def read_raw_trips(spark: SparkSession, path: str, schema=RAW_TRIP_SCHEMA) -> Da
 
 
 def distinct_trips(df: DataFrame, key: str = "trip_id") -> DataFrame:
-    """One row per trip id.  Re-delivered records are identical copies, so any
-    copy may stand for the trip; the de-duplication is a hash aggregate with a
-    map-side partial step, so a hot group of copies collapses before the shuffle."""
-    return df.dropDuplicates([key])
+    """One row per trip id.  Rows sharing a trip id are whole-row copies, so
+    dropping identical rows keeps exactly one per id.  ``distinct`` runs as a
+    hash aggregate with a map-side partial step, so a hot group of copies
+    collapses before the shuffle (a keyed ``dropDuplicates`` would aggregate
+    ``first`` over every column, which falls back to sorting)."""
+    return df.distinct()
 
 
 def landing_month(source_file: str = "source_file") -> F.Column:
