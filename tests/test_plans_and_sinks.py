@@ -106,3 +106,21 @@ def test_external_tables_drop_without_touching_files(spark):
 
 def test_january_range_constant():
     assert trip_ops.JANUARY == ("2024-01-01 00:00:00", "2024-02-01 00:00:00")
+
+
+def test_time_range_adds_the_partition_predicate(spark):
+    part = stages.partitioned_table(spark, data_dir("sf0.01"))
+    jan = trip_ops.time_range_pruned(part, *trip_ops.JANUARY).select("payment_type", "tip_amount")
+    formatted = jan._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "year=2024/month=1]" in formatted
+    assert "+ month#" in formatted.split("PartitionFilters:")[1].split("\n")[0]
+    direct = part.where("year = 2024 AND month = 1").select("payment_type", "tip_amount")
+    assert jan.count() == trip_ops.pickup_in(part, *trip_ops.JANUARY).count() <= direct.count()
+    assert trip_ops.months_spanned("2024-01-01 00:00:00", "2024-02-01 00:00:00") == [(2024, 1)]
+    assert trip_ops.months_spanned("2023-12-31 00:00:00", "2024-02-01 00:00:01") == [(2023, 12), (2024, 1), (2024, 2)]
+
+
+def test_gate_message_names_both_numbers():
+    from tiplake.plans.models import gate_message
+    assert gate_message(1.9582, 1.30) == "quality gate fails: test MAE 1.9582 against the bar 1.3000"

@@ -42,6 +42,28 @@ def with_year_month(df: DataFrame, ts: str = "tpep_pickup_datetime") -> DataFram
     return df.withColumns({"year": F.year(ts).cast("int"), "month": F.month(ts).cast("int")})
 
 
+def months_spanned(start: str, end: str) -> list[tuple[int, int]]:
+    """(year, month) pairs that a half-open range [start, end) touches."""
+    from datetime import datetime
+    a = datetime.fromisoformat(start)
+    b = datetime.fromisoformat(end)
+    out, y, m = [], a.year, a.month
+    while (y, m) < (b.year, b.month) or ((y, m) == (b.year, b.month) and b > datetime(b.year, b.month, 1)):
+        out.append((y, m))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def time_range_pruned(df: DataFrame, start: str, end: str, ts: str = "tpep_pickup_datetime") -> DataFrame:
+    """Half-open pickup range on a table partitioned by pickup year and month:
+    the implied year/month predicate is added, so only the folders the range
+    touches are listed and read (the optimizer does not derive it from the
+    timestamp filter)."""
+    ym = F.col("year") * 100 + F.col("month")
+    keys = [y * 100 + m for y, m in months_spanned(start, end)]
+    return pickup_in(df.where(ym.isin(keys)), start, end, ts)
+
+
 def trip_count(trips: DataFrame, start: str = JANUARY[0], end: str = JANUARY[1]) -> DataFrame:
     """Trips (one row each) with ``start <= pickup < end``."""
     return pickup_in(trips, start, end).agg(F.count(F.lit(1)).alias("trips"))

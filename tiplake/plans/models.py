@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 from datetime import datetime, timezone
@@ -23,6 +24,8 @@ from tiplake.schemas import FEATURES, TARGET
 from tiplake.session import lake_path, run_path
 from tiplake.sources.tables import is_complete
 
+log = logging.getLogger(__name__)
+
 
 def _splits(spark: SparkSession, source_dir: str):
     feats = stages.features_table(spark, source_dir)
@@ -215,7 +218,12 @@ def _evaluation_row(spark: SparkSession, rep: dict, max_mae: float) -> DataFrame
 
 
 class GateFailed(RuntimeError):
-    pass
+    """The model did not clear the promotion bar."""
+
+
+def gate_message(mae: float, max_mae: float) -> str:
+    verdict = "passes" if gate(mae, max_mae) else "fails"
+    return f"quality gate {verdict}: test MAE {mae:.4f} against the bar {max_mae:.4f}"
 
 
 def evaluate_and_gate(spark: SparkSession, source_dir: str, max_mae: float = 1.30,
@@ -227,10 +235,13 @@ def evaluate_and_gate(spark: SparkSession, source_dir: str, max_mae: float = 1.3
     passed = gate(rep["model_mae"], max_mae)
     report = {"regression": {k: rep[f"model_{k}"] for k in ("mae", "rmse", "r2")},
               "baseline_rule": {k: rep[f"rule_{k}"] for k in ("mae", "rmse", "r2")},
-              "test_rows": rep["test_rows"], "max_mae": max_mae, "passed": passed}
+              "test_rows": rep["test_rows"], "max_mae": max_mae, "passed": passed,
+              "message": gate_message(rep["model_mae"], max_mae)}
     fs.write_text(spark, run_path(spark, source_dir, "outputs", "evaluation.json"), to_json(report))
-    if raise_on_fail and not passed:
-        raise GateFailed(f"test MAE {rep['model_mae']:.4f} is above the bar {max_mae:.4f}")
+    if not passed:
+        log.warning(report["message"])
+        if raise_on_fail:
+            raise GateFailed(report["message"])
     return _evaluation_row(spark, rep, max_mae)
 
 
@@ -252,7 +263,10 @@ def train_evaluate_promote(spark: SparkSession, source_dir: str, max_mae: float
     fs.write_text(spark, root + "/evaluation.json", to_json({
         "regression": {k: rep[f"model_{k}"] for k in ("mae", "rmse", "r2")},
         "baseline_rule": {k: rep[f"rule_{k}"] for k in ("mae", "rmse", "r2")},
-        "test_rows": rep["test_rows"], "slices": counts, "rounds": card["rounds"]}))
+        "test_rows": rep["test_rows"], "slices": counts, "rounds": card["rounds"],
+        "message": gate_message(rep["model_mae"], max_mae)}))
+    if not passed:
+        log.warning(gate_message(rep["model_mae"], max_mae))
     if passed:
         approved = root + "/approved"
         model.write().overwrite().save(approved + "/model")
