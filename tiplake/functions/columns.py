@@ -13,7 +13,9 @@ __all__ = [
     "col_or_name", "try_cast", "duration_minutes", "seconds_between", "truncate_time", "iso_weekday",
     "is_weekend", "is_rush_hour", "safe_div", "clip_nonnegative", "clip_strict",
     "tip_band", "TIP_BANDS", "round_dp", "usage_cost", "decode_key", "mask_ipv4",
-    "mask_tail", "to_number", "format_4dp", "format_sig6", "epoch_seconds",
+    "mask_tail", "to_number", "format_4dp", "format_sig6", "epoch_seconds", "parse_time",
+    "iso_utc", "run_stamp", "format_thousands", "key_has_suffix", "strip_prefix", "split_record", "json_field",
+    "decode_base64_text",
 ]
 
 
@@ -143,3 +145,53 @@ def format_4dp(c) -> Column:
 
 def format_sig6(c) -> Column:
     return F.format_string("%.6g", col_or_name(c))
+
+
+def parse_time(text, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Text to a timestamp without zone; unreadable text is NULL."""
+    return F.try_to_timestamp(col_or_name(text), F.lit(fmt)).cast("timestamp_ntz")
+
+
+def iso_utc(ts) -> Column:
+    """A timestamp as ISO-8601 UTC text, e.g. 2024-03-01T04:36:16Z."""
+    return F.date_format(col_or_name(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
+def run_stamp(ts) -> Column:
+    """A timestamp as a run-name stamp, e.g. 2024-03-01-04-36-16."""
+    return F.date_format(col_or_name(ts), "yyyy-MM-dd-HH-mm-ss")
+
+
+def format_thousands(c, dp: int = 0) -> Column:
+    """Number with thousands separators."""
+    return F.format_number(col_or_name(c), dp)
+
+
+def key_has_suffix(key, suffix: str = ".parquet") -> Column:
+    """Whether a URL-decoded object key ends with ``suffix``."""
+    return decode_key(key).endswith(suffix)
+
+
+def strip_prefix(c, prefix: str) -> Column:
+    """Text without a leading ``prefix`` (unchanged when absent)."""
+    x = col_or_name(c)
+    return F.when(x.startswith(prefix), F.substring(x, len(prefix) + 1, 2_147_483_647)).otherwise(x)
+
+
+def split_record(line, label_first: bool = True) -> Column:
+    """A CSV record as (label, features text): the first field and the rest."""
+    fields = F.split(col_or_name(line), ",")
+    label = F.try_element_at(fields, F.lit(1)) if label_first else F.lit(None).cast("string")
+    rest = F.array_join(F.slice(fields, 2 if label_first else 1, 1_000_000), ",")
+    return F.struct(label.alias("label"), rest.alias("features"))
+
+
+def json_field(doc, path: str, default=None) -> Column:
+    """A nested JSON field as text, ``default`` when absent."""
+    value = F.get_json_object(col_or_name(doc), path)
+    return F.coalesce(value, F.lit(default)) if default is not None else value
+
+
+def decode_base64_text(c) -> Column:
+    """Base64 text decoded to UTF-8 text; NULL when it is not base64."""
+    return F.try_to_binary(col_or_name(c), F.lit("base64")).cast("string")

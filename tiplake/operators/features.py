@@ -153,3 +153,10 @@ def split_three_way(features: DataFrame, day: int = 15) -> DataFrame:
         F.when(F.col("split") == "train", "train")
         .when(F.dayofmonth("tpep_pickup_datetime") <= day, "validation")
         .otherwise("test"))
+
+
+def model_columns(features: DataFrame) -> DataFrame:
+    """Target and the 16 model features in channel order; zone ids, pickup
+    time and the total (which contains the tip) are left out."""
+    from tiplake.schemas import CHANNEL_COLUMNS
+    return features.select(*CHANNEL_COLUMNS)

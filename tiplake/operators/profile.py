@@ -96,3 +96,34 @@ def approx_quantiles(df: DataFrame, key: str, value: str, probs=(0.5, 0.9), name
     q = F.percentile_approx(value, list(probs), accuracy)
     out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), q.alias("_q"))
     return out.select(*keys, count_name, *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
+
+
+def top_k(df: DataFrame, by, k: int, descending: bool = True) -> DataFrame:
+    """The ``k`` first rows by ``by``; Spark keeps a top-k per partition and
+    merges only those, so the full table is never sorted."""
+    order = [F.desc_nulls_last(c) if descending else F.asc_nulls_last(c) for c in ([by] if isinstance(by, str) else by)]
+    return df.orderBy(*order).limit(k)
+
+
+def concat(frames: list[DataFrame]) -> DataFrame:
+    """Append same-schema parts by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def with_global_mean(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
+    """The table mean of ``col`` on every row: a one-row aggregate broadcast
+    to the rows, instead of a window over the whole table in one partition."""
+    mean = df.agg(F.avg(col).alias(name or f"mean_{col}"))
+    return df.crossJoin(F.broadcast(mean))
+
+
+def split_coverage(sliced: DataFrame, total: int, key: str = "slice") -> DataFrame:
+    """Rows and mean tip per slice; fails unless the slices add up to ``total``."""
+    summary = sliced.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.avg("tip_amount").alias("avg_tip"))
+    check = summary.agg(F.sum("rows").alias("_s"))
+    return summary.crossJoin(F.broadcast(check)).where(
+        F.assert_true(F.col("_s") == F.lit(total), F.lit(f"slices do not add up to {total} rows")).isNull()
+    ).drop("_s")

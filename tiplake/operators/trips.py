@@ -64,6 +64,18 @@ def time_range_pruned(df: DataFrame, start: str, end: str, ts: str = "tpep_picku
     return pickup_in(df.where(ym.isin(keys)), start, end, ts)
 
 
+def partition_filter(df: DataFrame, **keys) -> DataFrame:
+    """Equality (a value) or membership (a list) on partition columns."""
+    for name, value in keys.items():
+        df = df.where(F.col(name).isin(list(value)) if isinstance(value, (list, tuple, set)) else F.col(name) == value)
+    return df
+
+
+def row_count(df: DataFrame, where=None) -> DataFrame:
+    """Count of all rows, or of the rows meeting ``where``."""
+    return (df.where(where) if where is not None else df).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def trip_count(trips: DataFrame, start: str = JANUARY[0], end: str = JANUARY[1]) -> DataFrame:
     """Trips (one row each) with ``start <= pickup < end``."""
     return pickup_in(trips, start, end).agg(F.count(F.lit(1)).alias("trips"))

@@ -35,11 +35,14 @@ def export_channel(features: DataFrame, path: str) -> None:
      .option("compression", "none").csv(path))
 
 
-def read_channel(spark: SparkSession, path: str, split_from_folder: bool = True) -> DataFrame:
+def read_channel(spark: SparkSession, path: str, split_from_folder: bool = True, max_rows: int = 0) -> DataFrame:
     """Read channel files below ``path`` recursively (dot files are skipped),
-    features back to double with -1 turned into missing; the target is kept."""
+    features back to double with -1 turned into missing; the target is kept.
+    ``max_rows`` > 0 keeps only that many rows (a smoke-test subset); 0 reads all."""
     raw = (spark.read.schema(CHANNEL_SCHEMA).option("header", False).option("recursiveFileLookup", True)
            .csv(path))
+    if max_rows:
+        raw = raw.limit(max_rows)
     cols = [F.col(TARGET).cast("double").alias(TARGET)] + [
         F.when(F.col(c) == SENTINEL, F.lit(None).cast("double")).otherwise(F.col(c).cast("double")).alias(c)
         for c in FEATURES]

@@ -116,3 +116,41 @@ def register_external_table(spark: SparkSession, table: str, path: str, fmt: str
 def drop_table(spark: SparkSession, table: str) -> None:
     """Drop a catalog entry; an external table's files stay where they are."""
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Typed scan of a multi-file Parquet folder; names match ignoring case."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def read_partitioned(spark: SparkSession, path: str, where=None, columns=None) -> DataFrame:
+    """Scan a ``key=value`` partitioned folder: partition columns come back
+    from the folder names, and a filter on them lists only matching folders."""
+    df = spark.read.parquet(path)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*columns) if columns else df
+
+
+PREDICTION_SCHEMA = T.StructType([T.StructField("actual", T.DoubleType()), T.StructField("predicted", T.DoubleType())])
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless ``actual,predicted`` pairs."""
+    return spark.read.schema(PREDICTION_SCHEMA).option("header", False).csv(path)
+
+
+def write_report(df: DataFrame, path: str) -> None:
+    """Write a (small) report as nested JSON: every row becomes one object."""
+    df.select(F.struct(*df.columns).alias("report")).select("report.*").coalesce(1).write.mode("overwrite").json(path)
+
+
+def folder_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Non-empty files below ``root`` per directory: file count and MB (10^6 bytes).
+    Only paths and lengths are listed; file contents are not read."""
+    from tiplake.sources.footers import list_files
+    files = list_files(spark, root).where(F.col("length") > 0)
+    folder = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
+    return (files.groupBy(folder.alias("folder"))
+            .agg(F.count(F.lit(1)).alias("files"), (F.sum("length") / 1e6).alias("total_mb")))
