@@ -20,6 +20,10 @@ from pyspark.sql import SparkSession
 
 LAKE_ROOT_CONF = "spark.tiplake.lakeRoot"
 
+# Layout version of the stages written to the lake; raising it makes every
+# job rebuild its shared stages instead of reading ones written by older code.
+STAGE_FORMAT = "3"
+
 
 def build_session(master: str | None = None, app: str = "tiplake",
                   shuffle_partitions: int | None = None,
@@ -98,7 +102,7 @@ def dataset_key(spark: SparkSession, source_dir: str) -> str:
     if src not in _KEYS:
         base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(src))
         digest = hashlib.sha1(src.encode()).hexdigest()[:6]
-        _KEYS[src] = f"{base}-{digest}-{_fingerprint(spark, src)}"
+        _KEYS[src] = f"{base}-{digest}-{_fingerprint(spark, src)}-f{STAGE_FORMAT}"
     return _KEYS[src]
 
 
