@@ -237,3 +237,11 @@ SELECT source_file, CAST(count(*) AS BIGINT) AS rows,
        min(tpep_pickup_datetime) AS first_pickup, max(tpep_pickup_datetime) AS last_pickup
 FROM f GROUP BY source_file
 """
+
+TIPS_BY_PAYMENT_TIME_RANGE_SQL = f"""
+SELECT payment_type, CAST(count(*) AS BIGINT) AS trips,
+       CAST(round(CAST(avg(tip_amount) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_tip
+FROM ({CLEAN_TRIPS_SQL}) c
+WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2024-02-01'
+GROUP BY payment_type ORDER BY trips DESC, payment_type ASC NULLS LAST
+"""

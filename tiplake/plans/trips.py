@@ -67,3 +67,12 @@ def tips_by_payment_pruned(spark: SparkSession, source_dir: str) -> DataFrame:
     part = stages.partitioned_table(spark, source_dir)
     jan = part.where((F.col("year") == 2024) & (F.col("month") == 1)).select("payment_type", "tip_amount")
     return ops.tips_by_payment(jan)
+
+
+def tips_by_payment_time_range(spark: SparkSession, source_dir: str,
+                               start: str = ops.JANUARY[0], end: str = ops.JANUARY[1]) -> DataFrame:
+    """Tips by payment type for a pickup-time range over the partitioned clean
+    table; the year/month predicate implied by the range is added, so only
+    the partition folders the range touches are read."""
+    part = stages.partitioned_table(spark, source_dir)
+    return ops.tips_by_payment(ops.time_range_pruned(part, start, end).select("payment_type", "tip_amount"))
