@@ -45,14 +45,13 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def copy(spark: SparkSession, src: str, dst: str, overwrite: bool = True) -> None:
-    """Copy a file or folder, replacing the target when ``overwrite``."""
+    """Copy a file or folder; with ``overwrite`` an existing target file is
+    written over (nothing else at the target is removed)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     sfs, spath = _fs_path(spark, src)
     dfs, dpath = _fs_path(spark, dst)
-    if overwrite and dfs.exists(dpath):
-        dfs.delete(dpath, True)
-    jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, spath, dfs, dpath, False, conf)
+    jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, spath, dfs, dpath, False, overwrite, conf)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -84,3 +83,11 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
         return False
     fs.mkdirs(dpath.getParent())
     return bool(fs.rename(spath, dpath))
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())

@@ -105,8 +105,8 @@ def stop_round(losses: list[float], patience: int, tol: float = 1e-7) -> int | N
     the loss ``patience`` rounds earlier; all rounds up to there are kept.
     ``None`` when the losses seen so far do not settle it."""
     for k in range(patience + 1, len(losses) + 1):
-        reference = losses[k - patience - 1]
-        if not any(loss < reference - tol for loss in losses[k - patience:k]):
+        earlier = losses[k - patience - 1]
+        if not any(loss < earlier - tol for loss in losses[k - patience:k]):
             return k
     return None
 

@@ -73,8 +73,8 @@ def attach_encoding(df: DataFrame, stats: DataFrame, key: str = "pulocationid")
 
 def zone_history_plain(df: DataFrame, key: str = "pulocationid", ts: str = "tpep_pickup_datetime",
                        tie: str = "trip_id", n: int = HISTORY_ROWS) -> DataFrame:
-    """Zone-history windows as one window per zone: the plain form, used as
-    the reference of ``zone_history``."""
+    """Zone-history windows as one window per zone: the plain form, which
+    ``zone_history`` must equal (its tests compare the two)."""
     w = Window.partitionBy(key).orderBy(ts, tie)
     return df.withColumns({
         "zone_rolling_fare_20": F.avg("fare_amount").over(w.rowsBetween(-n, -1)),

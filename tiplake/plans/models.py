@@ -22,7 +22,6 @@ from tiplake.operators.sampling import sample_exact
 from tiplake.plans import stages
 from tiplake.schemas import FEATURES, TARGET
 from tiplake.session import lake_path, run_path
-from tiplake.sources.tables import is_complete
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +38,7 @@ def train_and_record(spark: SparkSession, train: DataFrame, valid: DataFrame, pa
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("mean"),
                       F.avg(F.try_divide(TARGET, "fare_amount")).alias("rate")).first()
     fit = gb.fit_early_stopped(train, params)
-    fit.model.write().overwrite().save(model_path + "/model")
+    fit.model.write().save(model_path + "/model")
     m = scorecard_metrics(fit.model, valid, stats["mean"], stats["rate"])
     card = {
         "model": "pyspark.ml.regression.GBTRegressor",
@@ -63,13 +62,25 @@ def _scorecard_row(spark: SparkSession, card: dict) -> DataFrame:
         "model_r2 double, mean_mae double, rule_mae double")
 
 
+def _training_run_id() -> str:
+    """A new, sortable name for one training run."""
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:6]
+
+
 def tip_model(spark: SparkSession, source_dir: str, setting: str = "default", retrain: bool = False):
-    """The tip model of ``source_dir`` from the models zone, trained when absent."""
+    """The newest tip model of ``source_dir`` in the models zone, trained when
+    there is none (or when ``retrain``).  Every training run writes its own
+    folder, model and scorecard; the scorecard is written last, so a folder
+    without it is an unfinished run and is skipped."""
     import json
-    path = lake_path(spark, source_dir, "models", f"tip_{setting}")
-    if retrain or not is_complete(spark, path + "/model/metadata") or not fs.exists(spark, path + "/scorecard.json"):
+    base = lake_path(spark, source_dir, "models", f"tip_{setting}")
+    done = [d for d in fs.list_dirs(spark, base) if fs.exists(spark, f"{base}/{d}/scorecard.json")]
+    if retrain or not done:
         train, valid = _splits(spark, source_dir)
+        path = f"{base}/{_training_run_id()}"
         train_and_record(spark, train, valid, gb.NAMED_SETTINGS[setting], path)
+    else:
+        path = f"{base}/{done[-1]}"
     return PipelineModel.load(path + "/model"), json.loads(fs.read_text(spark, path + "/scorecard.json"))
 
 
@@ -86,7 +97,7 @@ def train_tip_model_validated(spark: SparkSession, source_dir: str) -> DataFrame
                        feature_fraction=0.8, stop_metric="absolute")
     fit = gb.fit_early_stopped(train, p, valid=valid)
     path = run_path(spark, source_dir, "models", "tip_validated")
-    fit.model.write().overwrite().save(path + "/model")
+    fit.model.write().save(path + "/model")
     mean = train.agg(F.avg(TARGET)).first()[0]
     m = scorecard_metrics(fit.model, valid, mean, 0.2)
     card = {"rounds": fit.rounds, "valid_rows": m["rows"], "params": p.as_dict(), "seconds": round(fit.seconds, 1),
@@ -179,7 +190,7 @@ def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predictions of the model in memory and of the same model saved and loaded again."""
     model, _ = tip_model(spark, source_dir)
     path = run_path(spark, source_dir, "models", "round_trip")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     reloaded = PipelineModel.load(path)
     _, valid = _splits(spark, source_dir)
     before = gb.predict(model, valid.select("trip_id", *FEATURES), "before")
@@ -269,7 +280,7 @@ def train_evaluate_promote(spark: SparkSession, source_dir: str, max_mae: float
         log.warning(gate_message(rep["model_mae"], max_mae))
     if passed:
         approved = root + "/approved"
-        model.write().overwrite().save(approved + "/model")
+        model.write().save(approved + "/model")
         fs.write_text(spark, approved + "/approved.json", to_json({
             "pipeline_execution": execution,
             "approved_at_utc": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),

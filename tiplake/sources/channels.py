@@ -31,7 +31,7 @@ def export_channel(features: DataFrame, path: str) -> None:
     spark = features.sparkSession
     if fs.has_data_files(spark, path):
         raise TargetNotEmpty(f"channel target {path} is not empty")
-    (channel_rows(features).write.mode("overwrite").option("header", False)
+    (channel_rows(features).write.mode("append").option("header", False)
      .option("compression", "none").csv(path))
 
 

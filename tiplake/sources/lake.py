@@ -33,15 +33,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
 def csv_to_parquet(df: DataFrame, path: str, timestamp_cols=()) -> DataFrame:
     """Restore timestamp types and write Snappy Parquet."""
     typed = df.withColumns({c: F.col(c).try_cast("timestamp_ntz") for c in timestamp_cols})
-    typed.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    typed.write.mode("errorifexists").option("compression", "snappy").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def compare_formats(df: DataFrame, csv_path: str, parquet_path: str) -> DataFrame:
     """Size of the same rows as headed CSV and as Snappy Parquet, and the ratio."""
     spark = df.sparkSession
-    df.write.mode("overwrite").option("header", True).csv(csv_path)
-    df.write.mode("overwrite").option("compression", "snappy").parquet(parquet_path)
+    df.write.mode("errorifexists").option("header", True).csv(csv_path)
+    df.write.mode("errorifexists").option("compression", "snappy").parquet(parquet_path)
     csv_b = file_sizes(spark, csv_path).select(F.col("bytes").alias("csv_bytes"))
     pq_b = file_sizes(spark, parquet_path).select(F.col("bytes").alias("parquet_bytes"))
     return csv_b.crossJoin(pq_b).withColumn("ratio", F.col("csv_bytes") / F.col("parquet_bytes"))
@@ -143,7 +143,7 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 def write_report(df: DataFrame, path: str) -> None:
     """Write a (small) report as nested JSON: every row becomes one object."""
-    df.select(F.struct(*df.columns).alias("report")).select("report.*").coalesce(1).write.mode("overwrite").json(path)
+    df.select(F.struct(*df.columns).alias("report")).select("report.*").coalesce(1).write.mode("errorifexists").json(path)
 
 
 def folder_inventory(spark: SparkSession, root: str) -> DataFrame:

@@ -23,7 +23,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def materialize(df: DataFrame, path: str, table: str | None = None, partition_by=None,
-                mode: str = "overwrite") -> DataFrame:
+                mode: str = "errorifexists") -> DataFrame:
     """CTAS: write Snappy Parquet at ``path`` and register ``table`` over it in one step."""
     spark = df.sparkSession
     writer = df.write.mode(mode).format("parquet").option("compression", "snappy")
@@ -54,7 +54,7 @@ def write_bucketed(df: DataFrame, path: str, table: str, partition_by, bucket_co
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_bucket))
     spread = df.repartition(*[F.col(c) for c in partition_by], bucket_id, salt)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    (spread.write.mode("overwrite").format("parquet").option("compression", "snappy")
+    (spread.write.mode("errorifexists").format("parquet").option("compression", "snappy")
      .option("path", path).partitionBy(*partition_by).bucketBy(n_buckets, bucket_col)
      .saveAsTable(table))
     return spark.table(table)
