@@ -107,11 +107,11 @@ def job_metrics(logs: DataFrame) -> DataFrame:
 def cold_start_report(reports: DataFrame, minutes: int = 5) -> DataFrame:
     """From REPORT lines in (T - minutes, T], T the latest of them: the latest
     initialization time and the count and median of warm durations."""
-    latest = reports.agg(F.max("ts").alias("_t"))
+    latest = reports.agg(F.max("ts")).scalar()
     init = try_cast(F.nullif(F.regexp_extract("message", r"Init Duration:\s*([0-9.]+)", 1), F.lit("")), "double")
     dur = try_cast(F.nullif(F.regexp_extract("message", r"Duration:\s*([0-9.]+)", 1), F.lit("")), "double")
-    recent = (reports.crossJoin(F.broadcast(latest))
-              .where((F.col("ts") > F.col("_t") - F.expr(f"INTERVAL {minutes} MINUTES")) & (F.col("ts") <= F.col("_t")))
+    recent = (reports
+              .where((F.col("ts") > latest - F.expr(f"INTERVAL {minutes} MINUTES")) & (F.col("ts") <= latest))
               .select("ts", "event_id", F.col("message").contains("Init Duration").alias("_cold"),
                       init.alias("_init"), dur.alias("_dur")))
     return recent.agg(

@@ -114,16 +114,14 @@ def concat(frames: list[DataFrame]) -> DataFrame:
 
 
 def with_global_mean(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
-    """The table mean of ``col`` on every row: a one-row aggregate broadcast
-    to the rows, instead of a window over the whole table in one partition."""
-    mean = df.agg(F.avg(col).alias(name or f"mean_{col}"))
-    return df.crossJoin(F.broadcast(mean))
+    """The table mean of ``col`` on every row: a scalar subquery, instead of
+    a window over the whole table in one partition."""
+    return df.withColumn(name or f"mean_{col}", df.agg(F.avg(col)).scalar())
 
 
 def split_coverage(sliced: DataFrame, total: int, key: str = "slice") -> DataFrame:
     """Rows and mean tip per slice; fails unless the slices add up to ``total``."""
     summary = sliced.groupBy(key).agg(F.count(F.lit(1)).alias("rows"), F.avg("tip_amount").alias("avg_tip"))
-    check = summary.agg(F.sum("rows").alias("_s"))
-    return summary.crossJoin(F.broadcast(check)).where(
-        F.assert_true(F.col("_s") == F.lit(total), F.lit(f"slices do not add up to {total} rows")).isNull()
-    ).drop("_s")
+    added = summary.agg(F.sum("rows")).scalar()
+    return summary.where(
+        F.assert_true(added == F.lit(total), F.lit(f"slices do not add up to {total} rows")).isNull())

@@ -91,13 +91,13 @@ def _valid_pairs(feats: DataFrame, fallback) -> DataFrame:
 def compare_baselines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean baseline and zone rate rule on the valid split, one row each."""
     feats = stages.features_table(spark, source_dir)
-    train_stats = (feats.where(F.col("split") == "train")
-                   .agg(F.avg("tip_amount").alias("_mean"),
-                        F.avg(F.try_divide("tip_amount", "fare_amount")).alias("_rate")))
-    valid = feats.where(F.col("split") == "valid").crossJoin(F.broadcast(train_stats))
+    train = feats.where(F.col("split") == "train")
+    train_mean = train.agg(F.avg("tip_amount")).scalar()
+    train_rate = train.agg(F.avg(F.try_divide("tip_amount", "fare_amount"))).scalar()
+    valid = feats.where(F.col("split") == "valid")
     preds = valid.select(F.col("tip_amount").alias("actual"),
-                         F.col("_mean").alias("mean"),
-                         metrics.rate_rule(valid, F.col("_rate")).alias("rate_rule"))
+                         train_mean.alias("mean"),
+                         metrics.rate_rule(valid, train_rate).alias("rate_rule"))
     return metrics.compare_predictors(preds, ["mean", "rate_rule"])
 
 

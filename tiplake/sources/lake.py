@@ -42,9 +42,10 @@ def compare_formats(df: DataFrame, csv_path: str, parquet_path: str) -> DataFram
     spark = df.sparkSession
     df.write.mode("errorifexists").option("header", True).csv(csv_path)
     df.write.mode("errorifexists").option("compression", "snappy").parquet(parquet_path)
-    csv_b = file_sizes(spark, csv_path).select(F.col("bytes").alias("csv_bytes"))
-    pq_b = file_sizes(spark, parquet_path).select(F.col("bytes").alias("parquet_bytes"))
-    return csv_b.crossJoin(pq_b).withColumn("ratio", F.col("csv_bytes") / F.col("parquet_bytes"))
+    csv_b = file_sizes(spark, csv_path).scalar()
+    pq_b = file_sizes(spark, parquet_path).scalar()
+    return (spark.range(1).select(csv_b.alias("csv_bytes"), pq_b.alias("parquet_bytes"))
+            .withColumn("ratio", F.col("csv_bytes") / F.col("parquet_bytes")))
 
 
 _INT_TEXT = r"^[+-]?[0-9]+$"
