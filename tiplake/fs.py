@@ -3,9 +3,23 @@ Spark can read (local disk, HDFS, object stores)."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def arrow_filesystem(uri: str):
+    """Arrow's file system and inner path for a path as Spark writes it, for
+    code that reads or writes files inside a task. Spark's ``s3a`` scheme is
+    Arrow's ``s3``; a path without a scheme is local."""
+    import pyarrow.fs as pafs
+
+    local = re.match(r"(?:file:)?(?://)?(/.*)", uri)
+    if local:
+        return pafs.LocalFileSystem(), re.sub("^/+", "/", local[1])
+    return pafs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -56,6 +56,7 @@ def run_table(jobs: DataFrame, prefix: str = "tips-gbm-", hourly_rate: float = H
 def leaderboard(runs: DataFrame) -> DataFrame:
     """Runs ranked 1.. by validation MAE (NULL last), ties by job name."""
     ranked = global_row_number(runs, [F.asc_nulls_last("valid_mae"), F.asc("job_name")], "rank")
+    ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
     cols = ["rank", "job_name"] + [n for _, n in RUN_PARAMS] + [n for _, n in RUN_METRICS] + \
         ["billable_s", "cost_usd", "artifact"]
     return ranked.select(*cols).orderBy("rank")
