@@ -91,7 +91,7 @@ def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     yield pd.DataFrame({"bucket": np.arange(-1, BUCKETS), "n": np.concatenate([[rows], found])})
 
 
-def fit(known: DataFrame, texts_per_lang: int = 400, clusters: int = 4, margin: float = 0.5) -> LanguageModel:
+def fit(known: DataFrame, texts_per_lang: int = 400, clusters: int = 4, margin: float = 0.1) -> LanguageModel:
     """Learn from ``known (doc_id, text, lang)``; rows without a language are
     left out. Document frequencies cover all other rows; the centroids are
     clustered from at most ``texts_per_lang`` texts of each language, chosen

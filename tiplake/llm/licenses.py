@@ -7,12 +7,15 @@ the licence file in its nearest ancestor directory.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from math import log, sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiplake.session import checkpoint_root
+
 #: Notices by SPDX identifier.
 NOTICES = [
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
@@ -45,7 +48,8 @@ def _words(text) -> F.Column:
 def _passages(text) -> F.Column:
     """Each passage by itself and with the next one, as notices are often wrapped."""
     parts = F.split(text, _BETWEEN_PASSAGES)
-    return F.concat(parts, F.transform(parts, lambda part, i: F.concat_ws(" ", part, F.get(parts, i + 1))))
+    following = F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1)))
+    return F.concat(parts, F.zip_with(parts, following, lambda part, after: F.concat_ws(" ", part, after)))
 
 
 def notice_weights(files: DataFrame, notices: list[tuple[str, str]], least: float) -> tuple[list[tuple], list[tuple], float, list[str]]:
@@ -53,7 +57,6 @@ def notice_weights(files: DataFrame, notices: list[tuple[str, str]], least: floa
     vectors ``(notice, licence, word, weight)``, ``(word, idf)``, the idf of
     any other word, and the telling words. A passage without a telling word
     lacks so much of every notice that its cosine stays below ``least``."""
-    import re
     split = [(licence, Counter(re.findall(r"\w+", text.lower()))) for licence, text in notices]
     vocabulary = sorted({w for _, words in split for w in words})
     total = files.count()
@@ -80,14 +83,16 @@ def file_notices(files: DataFrame, notices: list[tuple[str, str]] = NOTICES, lea
     ``least`` similar to a notice; the best one counts, ties go to the first
     licence by name. Word frequencies and passages cover whole files."""
     spark = files.sparkSession
+    checkpoint_root(spark)
     vectors, idf, rare, telling = notice_weights(files, notices, least)
     vectors = F.broadcast(spark.createDataFrame(vectors, "notice int, licence string, word string, part double"))
     idf = F.broadcast(spark.createDataFrame(idf, "word string, idf double"))
 
-    passages = (files.where("path is not null").select("path", F.explode(_passages(F.col("text"))).alias("passage"))
-                .select("path", _words(F.col("passage")).alias("words"))
-                .where(F.arrays_overlap("words", F.array(*map(F.lit, telling)))).distinct()
-                .select("path", F.xxhash64("words").alias("passage"), F.explode("words").alias("word")))
+    telling = F.array(*map(F.lit, telling))
+    passages = (files.where(F.col("path").isNotNull() & F.arrays_overlap(_words(F.col("text")), telling))
+                .select("path", F.explode(_passages(F.col("text"))).alias("passage"))
+                .select("path", _words(F.col("passage")).alias("words")).where(F.arrays_overlap("words", telling)).distinct()
+                .select("path", F.xxhash64("words").alias("passage"), F.explode("words").alias("word")).checkpoint())
     weights = (passages.groupBy("path", "passage", "word").agg(F.count(F.lit(1)).alias("n")).join(idf, "word", "left")
                .select("path", "passage", "word", (F.col("n") * F.coalesce("idf", F.lit(rare))).alias("weight")))
     norms = weights.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))

@@ -2,9 +2,10 @@
 
 Two models, one of toxic and one of ordinary texts, give each word a
 probability from the number of different words it follows in its class,
-discounted as Kneser and Ney do. What the discount frees goes to counts that
-both classes share, taken from all documents and kept in few buckets, so that
-a rare expression is as likely in one class as in the other. A text's
+discounted as Kneser and Ney do. What the discount frees goes to the word's
+stem, its first letters, and from there to stem counts of all documents, which
+both classes share. So an unseen form of an insult is still telling, and a
+rare expression is as likely in one class as in the other. A text's
 log-likelihoods under both models are compared per word, over the whole text
 and over its most toxic short passages.
 """
@@ -23,21 +24,27 @@ from pyspark.sql.functions import pandas_udf
 from tiplake.llm.words import WordCodes
 
 WORD_BUCKETS = 1 << 20
-SHARED_BUCKETS = 1 << 16
+STEM_BUCKETS = 1 << 16
 #: Lengths in words of the passages whose likelihoods are compared, besides the whole text.
 PASSAGES = (1, 8)
 
 
+def stem_bucket(codes: np.ndarray) -> np.ndarray:
+    return (codes >> np.uint64(32)).astype(np.int64) % STEM_BUCKETS
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    ratio: np.ndarray  #: log-likelihood ratio of each word bucket
+    words: np.ndarray  #: for both classes, ordinary first: probability of each word bucket after the discount
+    stems: np.ndarray  #: what a stem bucket adds to each of its words
     weights: np.ndarray | None  #: logistic weights of the features, the constant last; None scores everything 0
 
     def features(self, codes: np.ndarray) -> list[float]:
         """Length-normalised log-likelihood ratios of the text and its passages."""
         if not len(codes):
             return [0.0] * (len(PASSAGES) + 1)
-        sums = np.concatenate([[0.0], np.cumsum(self.ratio[codes % WORD_BUCKETS], dtype=np.float64)])
+        ordinary, toxic = self.words[:, codes % WORD_BUCKETS] + self.stems[:, stem_bucket(codes)]
+        sums = np.concatenate([[0.0], np.cumsum(np.log(toxic / ordinary))])
         best = [(sums[n:] - sums[:-n]).max() / n for n in (min(n, len(codes)) for n in PASSAGES)]
         return [sums[-1] / len(codes), *best]
 
@@ -63,22 +70,22 @@ def _word_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             codes = words.of(text)
             before = np.concatenate([[np.uint64(0)], codes[:-1]]) if len(codes) else codes
             pair = np.unique(np.stack([before, codes]), axis=1)
-            yield pd.DataFrame({"toxic": np.int32(toxic), "before": pair[0].view(np.int64), "bucket": (pair[1] % WORD_BUCKETS).astype(np.int64)})
+            yield pd.DataFrame({"toxic": np.int32(toxic), "before": pair[0].view(np.int64), "word": pair[1].view(np.int64)})
 
 
 def _shared_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    words, total = WordCodes(), np.zeros(SHARED_BUCKETS, np.int64)
+    words, total = WordCodes(), np.zeros(STEM_BUCKETS, np.int64)
     for batch in batches:
         for text in batch["text"]:
-            total += np.bincount((words.of(text) % SHARED_BUCKETS).astype(np.int64), minlength=SHARED_BUCKETS)
+            total += np.bincount(stem_bucket(words.of(text)), minlength=STEM_BUCKETS)
     found = np.flatnonzero(total)
     yield pd.DataFrame({"bucket": found, "n": total[found]})
 
 
-def _dense(rows: pd.DataFrame, size: int) -> np.ndarray:
-    out = np.zeros(size)
-    out[rows["bucket"].to_numpy(np.int64)] = rows["n"]
-    return out
+def _discounted(counts: np.ndarray, discount: float) -> tuple[np.ndarray, float]:
+    """Probabilities per class after the discount, and the mean share it frees."""
+    left = np.maximum(counts - discount, 0) / counts.sum(axis=1, keepdims=True)
+    return left, 1 - left.sum() / len(counts)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:
@@ -94,7 +101,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 5_000, discount: float = 0.75) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 5_000, discount: float = 2) -> ToxicityModel:
     """Learn from the texts of ``docs (doc_id, text)`` that ``labels (doc_id,
     toxic)`` marks 0 or 1.
 
@@ -103,18 +110,23 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 5_000, discoun
     every score is 0. The model's size is fixed."""
     chosen = labelled_sample(labels, rows_per_class)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most twice rows_per_class ids
-    seen = (sample.where("not tunes").select("toxic", "text").mapInPandas(_word_pairs, "toxic int, before long, bucket long")
-            .distinct().groupBy("toxic", "bucket").agg(F.count(F.lit(1)).alias("n")).toPandas())
-    counts = [_dense(seen[seen["toxic"] == k], WORD_BUCKETS) for k in (0, 1)]
-    if not all(c.any() for c in counts):
-        return ToxicityModel(np.zeros(WORD_BUCKETS, np.float32), None)
-
-    shared = _dense(docs.select("text").mapInPandas(_shared_counts, "bucket long, n long")
-                    .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas(), SHARED_BUCKETS) + 1
-    freed = discount * sum((c > 0).sum() for c in counts) / sum(c.sum() for c in counts)
-    backoff = freed * np.tile(shared / shared.sum(), WORD_BUCKETS // SHARED_BUCKETS)
-    ordinary, toxic = (np.maximum(c - discount, 0) / c.sum() + backoff for c in counts)
-    model = ToxicityModel(np.log(toxic / ordinary).astype(np.float32), None)
+    seen = (sample.where("not tunes").select("toxic", "text").mapInPandas(_word_pairs, "toxic int, before long, word long")
+            .distinct().groupBy("toxic", "word").agg(F.count(F.lit(1)).alias("n")).toPandas())
+    if seen["toxic"].nunique() < 2:
+        return ToxicityModel(np.ones((2, WORD_BUCKETS)), np.ones((2, STEM_BUCKETS)), None)
+    codes, row = seen["word"].to_numpy().view(np.uint64), seen["toxic"].to_numpy()
+    words, stems, kinds = np.zeros((2, WORD_BUCKETS)), np.zeros((2, STEM_BUCKETS)), np.zeros(STEM_BUCKETS)
+    np.add.at(words, (row, (codes % WORD_BUCKETS).astype(np.int64)), seen["n"])
+    np.add.at(stems, (row, stem_bucket(codes)), seen["n"])
+    np.add.at(kinds, stem_bucket(np.unique(codes)), 1)
+
+    counted = (docs.select("text").mapInPandas(_shared_counts, "bucket long, n long")
+               .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
+    shared = np.ones(STEM_BUCKETS)
+    shared[counted["bucket"]] += counted["n"]
+    (words, free), (stems, free_stems) = _discounted(words, discount), _discounted(stems, discount)
+    stems = free * (stems + free_stems * shared / shared.sum()) / np.maximum(kinds, 1)
+    model = ToxicityModel(words, stems, None)
 
     names = [f"f{i}" for i in range(len(PASSAGES) + 1)]
 
@@ -126,7 +138,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 5_000, discoun
 
     tuning = (sample.where("tunes").select("toxic", "text")
               .mapInPandas(features, ", ".join(f"{n} double" for n in names) + ", toxic int").orderBy(*names, "toxic").toPandas())
-    return ToxicityModel(model.ratio, _logistic(tuning[names].to_numpy(), tuning["toxic"].to_numpy()))
+    return ToxicityModel(words, stems, _logistic(tuning[names].to_numpy(), tuning["toxic"].to_numpy()))
 
 
 def toxicity(model: ToxicityModel, docs: DataFrame, text: str = "text"):

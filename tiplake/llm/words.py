@@ -8,11 +8,13 @@ import numpy as np
 import xxhash
 
 WORD = re.compile(r"\w+")
+STEM = 4
 
 
 class WordCodes(dict):
     """64-bit codes of lower-case words. The codes depend on the word alone, so
-    all tasks agree; the dictionary only saves hashing frequent words again."""
+    all tasks agree; the dictionary only saves hashing frequent words again.
+    The upper half is the same for words that begin with the same letters."""
 
     def __init__(self, keep: int = 500_000):
         super().__init__()
@@ -21,7 +23,7 @@ class WordCodes(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= self.keep:
             self.clear()
-        code = self[word] = xxhash.xxh64_intdigest(word)
+        code = self[word] = xxhash.xxh32_intdigest(word[:STEM]) << 32 | xxhash.xxh32_intdigest(word)
         return code
 
     def of(self, text: str | None) -> np.ndarray:
