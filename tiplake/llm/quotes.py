@@ -67,17 +67,17 @@ def _parents(messages: DataFrame, slice_rows: int) -> DataFrame:
 
 def _roots(parents: DataFrame) -> DataFrame:
     """``(message_id, root, depth)`` from ``(message_id, parent_id)``. Each
-    round doubles the steps that a message looks up its line of replies."""
+    round doubles the steps that a message looks up its line of replies;
+    messages that have found their root take no further part."""
+    is_root = F.col("parent_id").isNull()
     now = parents.select("message_id", F.coalesce("parent_id", "message_id").alias("root"),
-                         F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("depth")).checkpoint()
-    total = None
-    while True:
-        before, total = total, now.agg(F.sum("depth")).first()[0]
-        if total == before or not total:
-            return now
-        up = now.where("depth > 0").select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        now = now.join(up, "root", "left").select(
-            "message_id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")).checkpoint()
+                         F.when(is_root, 0).otherwise(1).cast("long").alias("depth"), is_root.alias("found")).checkpoint()
+    while not now.where("not found").isEmpty():
+        above = now.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("found").alias("ends"))
+        risen = now.where("not found").join(above, "root").select(
+            "message_id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("found"))
+        now = now.where("found").union(risen).checkpoint()
+    return now.drop("found")
 
 
 def conversations(messages: DataFrame, slice_rows: int = 100_000) -> DataFrame:
