@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tiplake.llm import language, leaks, licenses, quotes, toxicity
-from tiplake.llm.words import WordCodes
+from tiplake.llm.words import word_codes
 
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "r", "lo", "mi")]
 
@@ -64,10 +64,10 @@ def plain_alignment(item, passage):
 
 
 def test_alignment_is_smith_waterman():
-    rng, codes = random.Random(6), WordCodes()
+    rng = random.Random(6)
     for _ in range(200):
         a, b = ([rng.choice("abcd") for _ in range(rng.randrange(1, 15))] for _ in "ab")
-        score, first, last = leaks.align(codes.of(" ".join(a)), codes.of(" ".join(b)))
+        score, first, last = leaks.align(word_codes(" ".join(a)), word_codes(" ".join(b)))
         assert abs(score - plain_alignment(a, b)) < 1e-9
         assert abs(score - plain_alignment(a, b[first:last])) < 1e-9
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiplake.llm.words import WordCodes
+from tiplake.llm.words import word_codes
 
 LEAK_SCHEMA = "doc_id long, item_id long, similarity double, first_word long, words long"
 _ARROW = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()),
@@ -96,8 +96,7 @@ class Items:
 
 
 def _block(rows: list, n: int, least_words: int, similarity: float) -> Items:
-    codes = WordCodes()
-    known = [(r["item_id"], w) for r in rows if len(w := codes.of(r["text"])) >= max(n, least_words)]
+    known = [(r["item_id"], w) for r in rows if len(w := word_codes(r["text"])) >= max(n, least_words)]
     runs = [run_codes(w, n) for _, w in known]
     flat = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
     item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
@@ -109,12 +108,12 @@ def _block(rows: list, n: int, least_words: int, similarity: float) -> Items:
 
 def _count_runs(shared):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes, items = WordCodes(), shared.value
+        items = shared.value
         sieve, distinct = items.sieve(), np.unique(items.runs)
         total = np.zeros(len(distinct), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                runs = run_codes(codes.of(text), items.n)
+                runs = run_codes(word_codes(text), items.n)
                 runs = runs[sieve[(runs & np.uint64(_SIEVE)).astype(np.int64)]]
                 at = np.minimum(np.searchsorted(distinct, runs), len(distinct) - 1)
                 np.add.at(total, at[distinct[at] == runs], 1)
@@ -150,11 +149,11 @@ def _copies(words: np.ndarray, seeds: Items, sieve: np.ndarray, similarity: floa
 
 def _find(shared, similarity: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, seeds = WordCodes(), shared.value
+        seeds = shared.value
         sieve = seeds.sieve()
         for batch in batches:
             rows = [(doc_id, seeds.ids[item], *found) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                    for item, *found in _copies(codes.of(text.as_py()), seeds, sieve, similarity)]
+                    for item, *found in _copies(word_codes(text.as_py()), seeds, sieve, similarity)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(_ARROW)], schema=_ARROW)
     return find
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from tiplake.llm.words import WordCodes
+from tiplake.llm.words import StemmedCodes
 
 WORD_BUCKETS = 1 << 20
 STEM_BUCKETS = 1 << 16
@@ -64,7 +64,7 @@ def labelled_sample(labels: DataFrame, rows_per_class: int) -> DataFrame:
 
 
 def _word_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    words = WordCodes()
+    words = StemmedCodes()
     for batch in batches:
         for toxic, text in zip(batch["toxic"], batch["text"]):
             codes = words.of(text)
@@ -74,7 +74,7 @@ def _word_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _shared_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    words, total = WordCodes(), np.zeros(STEM_BUCKETS, np.int64)
+    words, total = StemmedCodes(), np.zeros(STEM_BUCKETS, np.int64)
     for batch in batches:
         for text in batch["text"]:
             total += np.bincount(stem_bucket(words.of(text)), minlength=STEM_BUCKETS)
@@ -131,7 +131,7 @@ def fit(docs: DataFrame, labels: DataFrame, rows_per_class: int = 5_000, discoun
     names = [f"f{i}" for i in range(len(PASSAGES) + 1)]
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordCodes()
+        words = StemmedCodes()
         for batch in batches:
             rows = [model.features(words.of(text)) for text in batch["text"]]
             yield pd.DataFrame(rows, columns=names).assign(toxic=batch["toxic"].to_numpy())
@@ -148,7 +148,7 @@ def toxicity(model: ToxicityModel, docs: DataFrame, text: str = "text"):
 
     @pandas_udf("double")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordCodes()
+        words = StemmedCodes()
         for batch in batches:
             yield pd.Series([shared.value.score(shared.value.features(words.of(t))) for t in batch], dtype="float64")
     return of(F.col(text))

@@ -11,10 +11,16 @@ WORD = re.compile(r"\w+")
 STEM = 4
 
 
-class WordCodes(dict):
-    """64-bit codes of lower-case words. The codes depend on the word alone, so
-    all tasks agree; the dictionary only saves hashing frequent words again.
-    The upper half is the same for words that begin with the same letters."""
+def word_codes(text: str | None) -> np.ndarray:
+    """64-bit codes of all lower-case words of ``text`` in order; none for a null text."""
+    found = WORD.findall((text or "").lower())
+    return np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found))
+
+
+class StemmedCodes(dict):
+    """Word codes whose upper half is the same for words that begin with the
+    same letters. They depend on the word alone, so all tasks agree; the
+    dictionary only saves hashing frequent words again."""
 
     def __init__(self, keep: int = 500_000):
         super().__init__()
