@@ -32,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def reachable(spark: SparkSession, path: str) -> bool:
     """``exists`` that answers False for a store this cluster cannot open."""
     try:

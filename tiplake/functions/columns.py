@@ -28,6 +28,16 @@ def try_cast(c, kind: str) -> Column:
     return col_or_name(c).try_cast(kind)
 
 
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def number_in(text) -> Column:
+    """Text to double; NULL unless all of it is a plain decimal number. (A cast
+    alone also reads type suffixes, such as 12d.)"""
+    x = col_or_name(text)
+    return F.when(x.rlike(NUMBER), x.try_cast("double"))
+
+
 def seconds_between(start, end) -> Column:
     """Whole elapsed seconds from ``start`` to ``end`` (bigint)."""
     return F.timestamp_diff("SECOND", col_or_name(start), col_or_name(end))
@@ -136,7 +146,7 @@ def to_number(c) -> Column:
     return (F.when(x.isNull() | (x == ""), F.lit(None).cast("double"))
             .when(F.lower(x) == "true", F.lit(1.0))
             .when(F.lower(x) == "false", F.lit(0.0))
-            .otherwise(try_cast(x, "double")))
+            .otherwise(number_in(x)))
 
 
 def format_4dp(c) -> Column:
@@ -182,7 +192,7 @@ def split_record(line, label_first: bool = True) -> Column:
     """A CSV record as (label, features text): the first field and the rest."""
     fields = F.split(col_or_name(line), ",")
     label = F.try_element_at(fields, F.lit(1)) if label_first else F.lit(None).cast("string")
-    rest = F.array_join(F.slice(fields, 2 if label_first else 1, 1_000_000), ",")
+    rest = F.array_join(F.slice(fields, 2 if label_first else 1, F.size(fields)), ",")
     return F.struct(label.alias("label"), rest.alias("features"))
 
 

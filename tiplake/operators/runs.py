@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiplake.functions.columns import round_dp, usage_cost, try_cast
+from tiplake.functions.columns import round_dp, usage_cost, number_in
 from tiplake.operators.windows import global_row_number
 
 # Hyperparameter keys of the tip trainer and their column names.
@@ -32,8 +32,8 @@ HOURLY_RATE = 0.134
 def json_number(text) -> F.Column:
     """Decode JSON text once: a number, or a string holding a number, gives
     that number; anything else is NULL."""
-    inner = F.try_element_at(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>"), F.lit(1))
-    return try_cast(inner, "double")
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.when(F.size(values) == 1, number_in(F.try_element_at(values, F.lit(1))))
 
 
 def metric_value(metrics: str, name: str) -> F.Column:

@@ -265,6 +265,8 @@ def train_evaluate_promote(spark: SparkSession, source_dir: str, max_mae: float
     sliced.write.partitionBy("slice").parquet(root + "/slices")
     slices = spark.read.parquet(root + "/slices")
     counts = {r["slice"]: r["c"] for r in slices.groupBy("slice").agg(F.count(F.lit(1)).alias("c")).collect()}
+    if sum(counts.values()) != stages.features_table(spark, source_dir).count():
+        raise ValueError(f"the slices do not add up to the feature table: {counts}")
     train = slices.where(F.col("slice") == "train")
     validation = slices.where(F.col("slice") == "validation")
     card = train_and_record(spark, train, validation, gb.NAMED_SETTINGS["deep"], root + "/model")

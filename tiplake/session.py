@@ -92,18 +92,21 @@ def _fingerprint(spark: SparkSession, source_dir: str) -> str:
     return hashlib.sha1("\n".join(sorted(items)).encode()).hexdigest()[:8]
 
 
-_KEYS: dict[str, str] = {}
-
-
 def dataset_key(spark: SparkSession, source_dir: str) -> str:
     """A short folder name for one input folder and its current content, so
     derived stages are rebuilt when the input changes."""
+    return f"{_folder_name(source_dir)}-{_fingerprint(spark, source_dir.rstrip('/'))}-f{STAGE_FORMAT}"
+
+
+def _folder_name(source_dir: str) -> str:
     src = source_dir.rstrip("/")
-    if src not in _KEYS:
-        base = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(src))
-        digest = hashlib.sha1(src.encode()).hexdigest()[:6]
-        _KEYS[src] = f"{base}-{digest}-{_fingerprint(spark, src)}-f{STAGE_FORMAT}"
-    return _KEYS[src]
+    return re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(src)) + "-" + hashlib.sha1(src.encode()).hexdigest()[:6]
+
+
+def stream_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """Path for a stream's checkpoint and sink. It stays the same when files
+    arrive in ``source_dir``, so that the stream goes on where it stopped."""
+    return "/".join([lake_root(spark), "streams", _folder_name(source_dir), *parts])
 
 
 def lake_path(spark: SparkSession, source_dir: str, *parts: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiplake.functions.columns import try_cast
+from tiplake.functions.columns import number_in, try_cast
 from tiplake.schemas import CSV_TRIP_SCHEMA
 
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
@@ -20,7 +20,7 @@ def _typed(field: F.Column, kind: T.DataType) -> F.Column:
     if isinstance(kind, T.TimestampNTZType):
         return F.when(field.rlike(_TIMESTAMP), try_cast(field, "timestamp_ntz"))
     if isinstance(kind, T.DoubleType):
-        return try_cast(field, "double")
+        return number_in(field)
     return field
 
 

@@ -8,13 +8,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiplake.fs import arrow_filesystem
+
 FOOTER_SCHEMA = "path string, status string, size_mb double, rows bigint, columns int, row_groups int"
 
 
 def _footer_batches(root: str):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
+        from pyarrow.lib import ArrowInvalid
         prefix = root.rstrip("/") + "/"
         for pdf in batches:
             out = []
@@ -24,14 +26,15 @@ def _footer_batches(root: str):
                 if not rel.endswith(".parquet"):
                     rec["status"] = "SKIP"
                 else:
+                    fsys, inner = arrow_filesystem(path)
                     try:
-                        uri = "file://" + path[len("file:"):] if path.startswith("file:/") and not path.startswith("file://") else path
-                        fsys, inner = pafs.FileSystem.from_uri(uri)
                         with fsys.open_input_file(inner) as fh:
                             meta = pq.read_metadata(fh)
                         rec.update(status="LANDED", rows=meta.num_rows, columns=meta.num_columns,
                                    row_groups=meta.num_row_groups)
-                    except Exception:  # unreadable footer: report, do not stop
+                    except (ArrowInvalid, OSError) as error:  # report an unreadable footer, but not a failing store
+                        if not isinstance(error, ArrowInvalid) and "deserialize" not in str(error):
+                            raise
                         rec["status"] = "ERROR"
                 out.append(rec)
             yield pd.DataFrame(out, columns=["path", "status", "size_mb", "rows", "columns", "row_groups"]).astype(

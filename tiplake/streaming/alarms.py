@@ -19,42 +19,31 @@ APP_LOG_SCHEMA = T.StructType([
 ])
 
 
-def error_minutes_stream(spark: SparkSession, folder: str, counts_path: str, checkpoint: str,
-                         glob: str | None = None, lateness: str = "1 day", files_per_batch: int | None = None) -> None:
-    """Keep per-minute error counts as event-time state.
-
-    Duplicate deliveries are dropped within the watermark, lines later than
-    ``lateness`` behind the newest event time are ignored, and every batch
-    appends the updated minutes with its batch id; the latest batch per
-    minute is its count, so a replayed batch changes nothing.
-    """
+def landing_events_stream(spark: SparkSession, folder: str, events_path: str, checkpoint: str,
+                          glob: str | None = None, files_per_batch: int | None = None) -> None:
+    """Append the landing counter's log lines as (event_id, minute, error).
+
+    Nothing is dropped for being late, and no state is kept: repeats, from a
+    second delivery or a batch written twice, are removed when counting."""
     logs = file_stream(spark, folder, APP_LOG_SCHEMA, glob, files_per_batch)
-    landing = (logs.where(F.col("log_group") == LANDING_GROUP)
-               .withColumn("_et", F.col("ts").cast("timestamp"))
-               .withWatermark("_et", lateness)
-               .dropDuplicatesWithinWatermark(["event_id"]))
-    counts = landing.groupBy(F.window("_et", "1 minute")).agg(F.sum(error_flag()).cast("bigint").alias("errors"))
+    events = logs.where(F.col("log_group") == LANDING_GROUP).select(
+        "event_id", F.date_trunc("minute", "ts").cast("timestamp_ntz").alias("window_start"), error_flag().alias("error"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-                      "errors", F.lit(batch_id).cast("bigint").alias("batch_id"))
-         .write.mode("append").parquet(counts_path))
+        batch.write.mode("append").parquet(events_path)
 
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(write)
-                        .option("checkpointLocation", checkpoint))
+    run_until_caught_up(events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
-def current_counts(spark: SparkSession, counts_path: str) -> DataFrame:
-    """Per-minute error counts: the latest update of each minute."""
-    updates = spark.read.parquet(counts_path)
-    return (updates.groupBy("window_start")
-            .agg(F.max("window_end").alias("window_end"), F.max_by("errors", "batch_id").alias("errors")))
+def current_counts(spark: SparkSession, events_path: str) -> DataFrame:
+    """Errors per minute, for every minute with a line."""
+    return (spark.read.parquet(events_path).distinct().groupBy("window_start")
+            .agg(F.sum("error").cast("bigint").alias("errors"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 MINUTE")).alias("window_end"), "errors"))
 
 
-def alarm_stream(spark: SparkSession, folder: str, counts_path: str, checkpoint: str, glob: str | None = None,
-                 lateness: str = "1 day") -> DataFrame:
-    """Run the metric stream to the end of the available input and return the
-    ALARM/OK transitions of the counts it holds."""
-    error_minutes_stream(spark, folder, counts_path, checkpoint, glob, lateness)
-    return alarm_transitions(current_counts(spark, counts_path))
+def alarm_stream(spark: SparkSession, folder: str, events_path: str, checkpoint: str, glob: str | None = None) -> DataFrame:
+    """Read all log lines that have arrived and return the ALARM/OK transitions
+    of the errors per minute, late lines included."""
+    landing_events_stream(spark, folder, events_path, checkpoint, glob)
+    return alarm_transitions(current_counts(spark, events_path))
