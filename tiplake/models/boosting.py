@@ -156,7 +156,7 @@ def fit_early_stopped(train: DataFrame, p: BoostParams, valid: DataFrame | None
         fit_rows, check_rows = data, valid.select("trip_id", TARGET, *FEATURES)
         metric, choose = p.stop_metric, best_round
     spread = max(fit_rows.rdd.getNumPartitions(), fit_rows.sparkSession.sparkContext.defaultParallelism)
-    fit_rows = fit_rows.repartition(spread, "trip_id").persist()
+    fit_rows = fit_rows.repartition(spread, "trip_id").sortWithinPartitions("trip_id").persist()  # splits depend on row order
     check_rows = check_rows.persist()
     size = min(p.max_rounds, max(first_chunk, 2 * p.patience))
     while True:

@@ -76,3 +76,18 @@ def latest_run(jobs: DataFrame, name_contains: str = "tips-gbm", status: str = "
     newest = F.max_by(F.struct("job_name", "created_at", "artifact"), F.struct("created_at", "job_name"))
     return (jobs.where((F.col("status") == status) & F.col("job_name").contains(name_contains))
             .agg(newest.alias("r")).select("r.*").where(F.col("job_name").isNotNull()))
+
+
+def gate_history(promotions: DataFrame, default_bar: float = 1.30) -> DataFrame:
+    """Per promotion run: its test MAE, the bar it had to meet and whether it
+    passed; NULL when the run ended before its evaluation."""
+    def number(text: str, path: str, or_text: bool) -> F.Column:
+        found = F.try_variant_get(F.try_parse_json(text), path, "variant")
+        kind = F.schema_of_variant(found)
+        return (F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(found, "$", "double"))
+                .when((kind == "STRING") & F.lit(or_text), number_in(F.try_variant_get(found, "$", "string"))))
+
+    return (promotions.distinct()
+            .select("execution_id", "started_at", number("evaluation", "$.regression.mae", False).alias("test_mae"),
+                    F.coalesce(number("parameters", "$.MaxTestMAE", True), F.lit(default_bar)).alias("max_mae"))
+            .withColumn("passed", F.col("test_mae") <= F.col("max_mae")))

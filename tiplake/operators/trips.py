@@ -38,6 +38,17 @@ def clean_trips(raw: DataFrame, start: str = QUARTER_START, end: str = QUARTER_E
     return distinct_trips(out) if dedupe else out
 
 
+def rejected_trips(raw: DataFrame, start: str = QUARTER_START, end: str = QUARTER_END) -> DataFrame:
+    """The trips that ``clean_trips`` drops, with all their columns and the
+    ``reasons``: each rule that a trip breaks, a NULL breaking it too."""
+    pickup = F.col("tpep_pickup_datetime")
+    rules = {"pickup": (pickup >= F.lit(start).cast("timestamp_ntz")) & (pickup < F.lit(end).cast("timestamp_ntz")),
+             "distance": F.col("trip_distance") > 0, "fare": F.col("fare_amount") > 0,
+             "duration": F.col("tpep_dropoff_datetime") > pickup}
+    broken = [F.when(~F.coalesce(holds, F.lit(False)), F.lit(name)) for name, holds in rules.items()]
+    return raw.withColumn("reasons", F.array_compact(F.array(*broken))).where(F.size("reasons") > 0)
+
+
 def with_year_month(df: DataFrame, ts: str = "tpep_pickup_datetime") -> DataFrame:
     return df.withColumns({"year": F.year(ts).cast("int"), "month": F.month(ts).cast("int")})
 

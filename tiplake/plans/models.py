@@ -17,11 +17,12 @@ from tiplake.models import boosting as gb
 from tiplake.models.evaluation import batch_score, holdout_report, scorecard_metrics, to_json
 from tiplake.models.serving import score_parsed_requests
 from tiplake.operators import features as feat
-from tiplake.operators.metrics import band_report, gate
+from tiplake.operators.metrics import band_report, gate, regression_metrics
 from tiplake.operators.sampling import sample_exact
 from tiplake.plans import stages
 from tiplake.schemas import FEATURES, TARGET
 from tiplake.session import lake_path, run_path
+from tiplake.sources.lake import read_predictions
 
 log = logging.getLogger(__name__)
 
@@ -207,9 +208,24 @@ def batch_score_valid(spark: SparkSession, source_dir: str) -> DataFrame:
     scored.write.parquet(out + "/keyed")
     keyed = spark.read.parquet(out + "/keyed")
     keyed.select("actual", "predicted").write.csv(out + "/pairs")
+    fs.write_text(spark, _newest_pairs(spark, source_dir), out + "/pairs")
     return keyed
 
 
+def _newest_pairs(spark: SparkSession, source_dir: str) -> str:
+    """The file that says where the newest complete prediction pairs lie."""
+    return lake_path(spark, source_dir, "outputs", "newest_pairs.txt")
+
+
+def written_prediction_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline metrics of the newest written actual,predicted pairs, read back
+    from their files; the split is scored first only if no pairs were written."""
+    newest = _newest_pairs(spark, source_dir)
+    if not fs.exists(spark, newest):
+        batch_score_valid(spark, source_dir)
+    return regression_metrics(read_predictions(spark, fs.read_text(spark, newest)))
+
+
 def scored_error_analysis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline MAE and MAE per tip band of the model's batch predictions."""
     return band_report(batch_score_valid(spark, source_dir))

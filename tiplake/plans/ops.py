@@ -64,6 +64,10 @@ def latest_completed_run(spark: SparkSession, source_dir: str, name_contains: st
     return runs.latest_run(_table(spark, source_dir, "training_jobs"), name_contains)
 
 
+def gate_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return runs.gate_history(_table(spark, source_dir, "promotion_runs"))
+
+
 def promote_best_run(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Copy the best run's model to the candidate location and write its record beside it."""
     root = (root or lake_path(spark, source_dir)).rstrip("/")

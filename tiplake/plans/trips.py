@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiplake.operators import trips as ops
 from tiplake.plans import stages
 from tiplake.schemas import CLEAN_COLUMNS
+from tiplake.session import run_path
 from tiplake.sources.trips import pickup_in
 
 
@@ -76,3 +77,14 @@ def tips_by_payment_time_range(spark: SparkSession, source_dir: str,
     the partition folders the range touches are read."""
     part = stages.partitioned_table(spark, source_dir)
     return ops.tips_by_payment(ops.time_range_pruned(part, start, end).select("payment_type", "tip_amount"))
+
+
+def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the trips that cleaning drops to a quarantine table and report why.
+    Fails unless kept and rejected trips add up to the raw trips."""
+    raw, path = stages.unique_raw(spark, source_dir), run_path(spark, source_dir, "quarantine", "rejected_trips")
+    ops.rejected_trips(raw).write.parquet(path)
+    rejected = spark.read.parquet(path)
+    if rejected.count() + stages.clean_table(spark, source_dir).count() != raw.count():
+        raise ValueError("kept and rejected trips do not add up to the raw trips")
+    return rejected.select("trip_id", "source_file", "reasons")
