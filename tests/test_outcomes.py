@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 import pytest
@@ -11,6 +12,7 @@ from tiplake import fs
 from tiplake.operators.runs import gate_history
 from tiplake.plans import models, stages, trips
 from tiplake.session import lake_path
+from tiplake.sources.lake import parquet_to_csv
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -46,3 +48,14 @@ def test_metrics_follow_the_written_pairs(spark, scratch):
     fs.write_text(spark, lake_path(spark, folder, "outputs", "newest_pairs.txt"), f"{scratch}/pairs.csv")
     # Errors 1, 0 and 2: mean 1, mean square 5/3; the variance of 1, 3, 5 is 8/3.
     assert tuple(models.written_prediction_metrics(spark, folder).first()) == (3, 1.0, 1.291, 0.375, 2.667, 3.0)
+
+
+def test_a_csv_copy_is_whole_or_an_error(spark, scratch):
+    rows = spark.createDataFrame([(1, " Y "), (2, None)], "Id long, Flag string")
+    assert parquet_to_csv(rows, f"{scratch}/copy") and not parquet_to_csv(rows, f"{scratch}/copy")
+    back = spark.read.option("header", True).csv(f"{scratch}/copy")
+    assert sorted(map(tuple, back.collect())) == [("1", " Y "), ("2", None)]
+    rows.write.csv(f"{scratch}/half")
+    os.remove(f"{scratch}/half/_SUCCESS")
+    with pytest.raises(FileExistsError):
+        parquet_to_csv(rows, f"{scratch}/half")

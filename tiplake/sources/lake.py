@@ -3,6 +3,8 @@ external tables."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,13 +17,20 @@ CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def parquet_to_csv(df: DataFrame, path: str) -> bool:
     """Write a headed CSV copy (lower-case names, NULL as an empty field,
-    timestamps to the second); an existing copy is left untouched.
-    Returns True when this call wrote the copy."""
+    timestamps to the second, spaces kept); a finished copy is left untouched.
+    Returns True when this call wrote the copy. The copy is written beside
+    ``path`` and renamed, so a run that fails leaves none there; anything else
+    at ``path`` is an error."""
     spark = df.sparkSession
-    existed = fs.exists(spark, path)
-    (df.toDF(*[c.lower() for c in df.columns]).write.mode("ignore").option("header", True)
-     .option("timestampNTZFormat", CSV_TIME_FORMAT).option("timestampFormat", CSV_TIME_FORMAT).csv(path))
-    return not existed
+    if fs.exists(spark, f"{path}/_SUCCESS"):
+        return False
+    fresh = f"{path}.tmp-{uuid.uuid4().hex[:12]}"
+    (df.toDF(*[c.lower() for c in df.columns]).write.option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", CSV_TIME_FORMAT).option("timestampFormat", CSV_TIME_FORMAT).csv(fresh))
+    if not fs.rename(spark, fresh, path):
+        raise FileExistsError(f"{path} holds something other than a finished copy")
+    return True
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
