@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tiplake.models import boosting as gb
 from tiplake.models.evaluation import batch_score, holdout_report, scorecard_metrics
-from tiplake.plans import stages
+from tiplake.plans import models as plans, stages
 
 SMALL = gb.BoostParams(max_rounds=12, patience=3, max_leaves=15, min_rows_per_leaf=20)
 
@@ -70,6 +70,25 @@ def test_rate_rule_on_test_slice(spark, splits, fitted):
     assert rep["test_rows"] == valid.count() and rep["rule_mae"] > 0
 
 
+def test_first_rounds_equal_a_shorter_fit(splits):
+    train, valid = splits
+    long, short = (gb._pipeline(SMALL, rounds).fit(train) for rounds in (5, 3))
+    both = gb.predict(gb.first_rounds(long, 3), gb.predict(short, valid, "fitted"), "kept")
+    assert both.where("fitted <> kept").count() == 0 < both.count()
+
+
+def test_saved_features_and_zone_errors(spark):
+    """The scorecard's features are five of the sixteen in falling order, and
+    zone errors add up to the model's error on the whole valid split."""
+    src = data_dir("sf0.001")
+    top = plans.model_top_features(spark, src).collect()
+    assert [r.rank for r in top] == [1, 2, 3, 4, 5] and len({r.feature for r in top} & set(gb.FEATURES)) == 5
+    assert top[0].importance > 0 and sorted(top, key=lambda r: (-r.importance, r.feature)) == top
+    zones = plans.model_drift_by_zone(spark, src).where("valid_trips > 0")
+    mae = zones.agg(F.expr("sum(valid_model_mae * valid_trips) / sum(valid_trips)")).first()[0]
+    assert round(mae, 4) == plans.tip_model(spark, src)[1]["valid"]["mae"]
+
+
 def test_missing_features_score(spark, fitted):
     rows = spark.createDataFrame([tuple([None] * 16)], ", ".join(f"{c} double" for c in gb.FEATURES))
     assert gb.predict(fitted.model, rows, "p").first().p is not None

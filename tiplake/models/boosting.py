@@ -16,11 +16,13 @@ from __future__ import annotations
 import math
 import time
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiplake.schemas import FEATURES, TARGET
@@ -89,6 +91,21 @@ def trees(model: PipelineModel) -> GBTRegressionModel:
     return model.stages[-1]
 
 
+def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
+    """The model as it was after its first ``rounds`` boosting rounds."""
+    full = trees(model)
+    gateway = SparkContext._active_spark_context._gateway
+    ml = gateway.jvm.org.apache.spark.ml.regression
+    kept, weights = gateway.new_array(ml.DecisionTreeRegressionModel, rounds), gateway.new_array(gateway.jvm.double, rounds)
+    all_trees = full._java_obj.trees()
+    for i, weight in enumerate(full.treeWeights[:rounds]):
+        kept[i], weights[i] = all_trees[i], weight
+    short = GBTRegressionModel(ml.GBTRegressionModel(full.uid, kept, weights))
+    full._copyValues(short)
+    short._transfer_params_to_java()
+    return PipelineModel([*model.stages[:-1], short])
+
+
 def drop_work_columns(df: DataFrame) -> DataFrame:
     return df.drop("_features", *[c for c in df.columns if c.startswith(_IN)])
 
@@ -133,7 +150,7 @@ class FitResult:
 
 
 def fit_early_stopped(train: DataFrame, p: BoostParams, valid: DataFrame | None = None,
-                      first_chunk: int = 64) -> FitResult:
+                      first_chunk: int | None = None) -> FitResult:
     """Fit up to ``max_rounds`` and keep the rounds chosen by early stopping.
 
     Without ``valid``, a seeded holdout of the training rows measures the
@@ -142,9 +159,10 @@ def fit_early_stopped(train: DataFrame, p: BoostParams, valid: DataFrame | None
     validation loss (``stop_metric``) is kept.  Per-round losses come from
     one distributed pass (``evaluateEachIteration``).
 
-    Spark cannot resume boosting, but it is deterministic per round, so the
-    fit grows in chunks (64, 128, ... rounds) until the stopping round is
-    settled, and the kept model is refitted with exactly that many rounds.
+    Spark cannot resume boosting. The first fit has ``first_chunk`` rounds (by
+    default 10 / learning rate, as smaller steps need more of them), and only
+    when these do not settle the stopping round is one of twice as many made.
+    The model keeps the first trees of the last fit; none is fitted again.
     """
     t0 = time.time()
     data = train.select("trip_id", TARGET, *FEATURES)
@@ -158,7 +176,7 @@ def fit_early_stopped(train: DataFrame, p: BoostParams, valid: DataFrame | None
     spread = max(fit_rows.rdd.getNumPartitions(), fit_rows.sparkSession.sparkContext.defaultParallelism)
     fit_rows = fit_rows.repartition(spread, "trip_id").sortWithinPartitions("trip_id").persist()  # splits depend on row order
     check_rows = check_rows.persist()
-    size = min(p.max_rounds, max(first_chunk, 2 * p.patience))
+    size = min(p.max_rounds, max(first_chunk or math.ceil(10 / p.learning_rate), 2 * p.patience))
     while True:
         model = _pipeline(p, size).fit(fit_rows)
         prepared = model.stages[1].transform(model.stages[0].transform(check_rows))
@@ -170,7 +188,7 @@ def fit_early_stopped(train: DataFrame, p: BoostParams, valid: DataFrame | None
             break
         size = min(p.max_rounds, size * 2)
     if rounds < size:
-        model = _pipeline(p, rounds).fit(fit_rows)
+        model = first_rounds(model, rounds)
     fit_rows.unpersist()
     check_rows.unpersist()
     return FitResult(model, rounds, time.time() - t0, p, losses)
@@ -188,7 +206,36 @@ def learning_curve(model: PipelineModel, df: DataFrame, metric: str = "absolute"
     return list(trees(model).evaluateEachIteration(prepared, metric))
 
 
-def importances(model: PipelineModel, features=FEATURES) -> list[tuple[str, float]]:
-    """Split-gain importances of the trees, descending."""
-    vals = trees(model).featureImportances.toArray()
-    return sorted(zip(features, map(float, vals)), key=lambda kv: -kv[1])
+def permuted_importance(model: PipelineModel, rows: DataFrame, repeats: int = 3, seed: int = 42,
+                        bucket_rows: int = 1000) -> DataFrame:
+    """Mean rise of the model's error (MAE, floored at 0) over ``repeats``
+    seeded permutations of one feature's values among all ``rows``.
+
+    In each repeat a hash deals the rows into buckets of about ``bucket_rows``,
+    and two seeded orders inside a bucket pair each row with a donor, whose
+    value replaces the permuted feature. So every row may be any other's donor,
+    and no task sorts more than a bucket. All variants are scored in one pass.
+    """
+    base = rows.select("trip_id", TARGET, *FEATURES)
+    buckets = max(1, base.count() // bucket_rows)
+
+    def mixed(salt: int) -> F.Column:
+        return F.xxhash64("trip_id", F.lit(salt))
+
+    def place(salt: int) -> F.Column:
+        return F.row_number().over(Window.partitionBy("_repeat", "_bucket").orderBy(mixed(salt), "trip_id"))
+
+    dealt = [base.withColumns({"_repeat": F.lit(r), "_bucket": F.pmod(mixed(seed + 7919 * r), F.lit(buckets))})
+             .withColumns({"_own": place(seed + r), "_donor": place(seed + 104729 + r)}) for r in range(repeats)]
+    placed = reduce(DataFrame.unionByName, dealt)
+    donors = placed.select("_repeat", "_bucket", F.col("_donor").alias("_own"), F.struct(*FEATURES).alias("_other"))
+    variants = (placed.join(donors, ["_repeat", "_bucket", "_own"])
+                .withColumn("_permuted", F.explode(F.array(F.lit(""), *map(F.lit, FEATURES))))
+                .select("_repeat", "_permuted", TARGET,
+                        *[F.when(F.col("_permuted") == c, F.col("_other")[c]).otherwise(F.col(c)).alias(c) for c in FEATURES]))
+    error = F.avg(F.abs(F.greatest("_p", F.lit(0.0)) - F.col(TARGET)))
+    errors = predict(model, variants, "_p").groupBy("_permuted").agg(error.alias("_mae"))
+    intact = errors.where("_permuted = ''").select(F.col("_mae").alias("_intact"))
+    return (errors.where("_permuted <> ''")
+            .select(F.col("_permuted").alias("feature"), (F.col("_mae") - intact.scalar()).alias("importance"))
+            .orderBy(F.desc("importance"), "feature"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tiplake import fs
 
+from tiplake.functions.columns import clip_strict
 from tiplake.models import boosting as gb
 from tiplake.models.evaluation import batch_score, holdout_report, scorecard_metrics, to_json
 from tiplake.models.serving import score_parsed_requests
@@ -49,7 +50,8 @@ def train_and_record(spark: SparkSession, train: DataFrame, valid: DataFrame, pa
         "valid": {k: m[f"model_{k}"] for k in ("mae", "rmse", "r2")},
         "baseline_mean": {k: m[f"mean_{k}"] for k in ("mae", "rmse", "r2")},
         "baseline_zone_rate_x_fare": {k: m[f"rule_{k}"] for k in ("mae", "rmse", "r2")},
-        "top_features": [name for name, _ in gb.importances(fit.model)[:5]],
+        "top_features": [{"feature": r.feature, "importance": round(r.importance, 4)}
+                         for r in gb.permuted_importance(fit.model, valid).collect()[:5]],
     }
     fs.write_text(spark, model_path + "/scorecard.json", to_json(card))
     return card
@@ -144,47 +146,39 @@ def learning_curve(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def permutation_importance(spark: SparkSession, source_dir: str, rows: int = 50_000, repeats: int = 3,
-                           seed: int = 42, bucket_rows: int = 1000) -> DataFrame:
-    """Mean rise in validation MAE when one feature's values are permuted.
-
-    Rows are hashed into buckets of about ``bucket_rows``; inside a bucket two
-    seeded orders pair each row with a donor row, whose value replaces the
-    permuted feature.  All 16 x ``repeats`` variants are one exploded table,
-    scored in one pass and aggregated per feature.
-    """
-    from pyspark.sql import Window
+                           seed: int = 42) -> DataFrame:
+    """Mean rise in validation MAE when one feature's values are permuted
+    among ``rows`` sampled rows of the valid split."""
     model, _ = tip_model(spark, source_dir)
     _, valid = _splits(spark, source_dir)
-    base = sample_exact(valid, rows, seed).select("trip_id", TARGET, *FEATURES).persist()
-    n = base.count()
-    buckets = max(1, n // bucket_rows)
-    variants = []
-    for r in range(repeats):
-        b = F.pmod(F.xxhash64("trip_id", F.lit(seed + 7919 * r)), F.lit(buckets))
-        keyed = base.withColumn("_b", b)
-        own = keyed.withColumn("_pos", F.row_number().over(
-            Window.partitionBy("_b").orderBy(F.xxhash64("trip_id", F.lit(seed + r)), "trip_id")))
-        donor = keyed.select("_b", *[F.col(c).alias("_d_" + c) for c in FEATURES], "trip_id").withColumn(
-            "_pos", F.row_number().over(
-                Window.partitionBy("_b").orderBy(F.xxhash64("trip_id", F.lit(seed + 104729 + r)), "trip_id"))
-        ).drop("trip_id")
-        variants.append(own.join(donor, ["_b", "_pos"]).withColumn("_repeat", F.lit(r)))
-    paired = variants[0]
-    for v in variants[1:]:
-        paired = paired.unionByName(v)
-    exploded = paired.withColumn("_k", F.explode(F.sequence(F.lit(-1), F.lit(len(FEATURES) - 1))))
-    permuted = exploded.select(
-        "_repeat", "_k", TARGET,
-        *[F.when(F.col("_k") == i, F.col("_d_" + c)).otherwise(F.col(c)).alias(c) for i, c in enumerate(FEATURES)])
-    scored = gb.predict(model, permuted, "_p")
-    maes = scored.groupBy("_repeat", "_k").agg(F.avg(F.abs(F.col("_p") - F.col(TARGET))).alias("mae"))
-    original = maes.where(F.col("_k") == -1).select("_repeat", F.col("mae").alias("_m0"))
-    names = F.array(*[F.lit(c) for c in FEATURES])
-    out = (maes.where(F.col("_k") >= 0).join(original, "_repeat")
-           .groupBy("_k").agg(F.avg(F.col("mae") - F.col("_m0")).alias("importance"))
-           .select(F.element_at(names, F.col("_k") + 1).alias("feature"), "importance")
-           .orderBy(F.desc("importance"), "feature"))
-    return out
+    return gb.permuted_importance(model, sample_exact(valid, rows, seed), repeats, seed)
+
+
+def model_top_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five features that matter most to the saved tip model, as its
+    scorecard lists them. Equal importances are in order of name."""
+    _, card = tip_model(spark, source_dir)
+    top = sorted(card["top_features"], key=lambda f: (-f["importance"], f["feature"]))
+    return spark.createDataFrame([(i, f["feature"], f["importance"]) for i, f in enumerate(top, 1)],
+                                 "rank int, feature string, importance double")
+
+
+def model_drift_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup zone, how the errors of the model and of the rate rule change
+    from the training months to the validation months."""
+    model, _ = tip_model(spark, source_dir)
+    feats = stages.features_table(spark, source_dir)
+    overall = feats.where("split = 'train'").agg(F.avg(F.try_divide(TARGET, "fare_amount"))).scalar()
+    scored = gb.predict(model, feats.select("pulocationid", "split", TARGET, *FEATURES), "_p")
+    errors = {"model": F.abs(clip_strict("_p") - F.col(TARGET)),
+              "rule": F.abs(F.coalesce("zone_tip_rate", overall) * F.col("fare_amount") - F.col(TARGET))}
+    splits = ("train", "valid")
+    zones = scored.groupBy("pulocationid").agg(
+        *[F.count_if(F.col("split") == s).alias(f"{s}_trips") for s in splits],
+        *[F.avg(F.when(F.col("split") == s, e)).alias(f"{s}_{name}_mae") for name, e in errors.items() for s in splits])
+    change = {name: (F.col(f"valid_{name}_mae") - F.col(f"train_{name}_mae")).alias(f"{name}_change") for name in errors}
+    return zones.select("pulocationid", "train_trips", "valid_trips", "train_model_mae", "valid_model_mae", change["model"],
+                        "train_rule_mae", "valid_rule_mae", change["rule"])
 
 
 def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -321,7 +315,6 @@ def score_request_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_csv_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     """One prediction per line of CSV payloads (16 features, -1 missing)."""
-    from tiplake.functions.columns import clip_strict
     from tiplake.operators import requests as req
     from tiplake.session import table_path
     model, _ = tip_model(spark, source_dir)

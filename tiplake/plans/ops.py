@@ -3,6 +3,8 @@ the storage inventory, cost lines and resource tags."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tiplake.operators import logs, requests as req, runs, storage
 from tiplake.operators.profile import approx_quantiles
 from tiplake.session import lake_path, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
@@ -69,19 +73,19 @@ def gate_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def promote_best_run(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Copy the best run's model to the candidate location and write its record beside it."""
+    """Copy the best run's model to the candidate location and write its record
+    beside it. When the model cannot be reached, the candidate and its record
+    stay as they were, so that a record never describes another model."""
     root = (root or lake_path(spark, source_dir)).rstrip("/")
     candidate = f"{root}/models/candidate/model.tar.gz"
     best = (run_leaderboard(spark, source_dir).where(F.col("rank") == 1)
             .select("job_name", "valid_mae", "baseline_mae", "artifact", F.lit(candidate).alias("candidate_path")))
-    rows = best.collect()
-    if rows:
-        rec = rows[0].asDict()
-        copied = bool(rec["artifact"]) and fs.reachable(spark, rec["artifact"])
-        if copied:
-            fs.copy(spark, rec["artifact"], candidate, overwrite=True)
-        rec["model_copied"] = copied
-        fs.write_text(spark, f"{root}/models/candidate/candidate.json", to_json(rec))
+    for run in best.collect():
+        if not run.artifact or not fs.reachable(spark, run.artifact):
+            log.error("no model of %s at %s: nothing is promoted", run.job_name, run.artifact)
+            continue
+        fs.copy(spark, run.artifact, candidate, overwrite=True)
+        fs.write_text(spark, f"{root}/models/candidate/candidate.json", to_json(run.asDict()))
     return best
 
 

@@ -22,7 +22,7 @@ LAKE_ROOT_CONF = "spark.tiplake.lakeRoot"
 
 # Layout version of the stages written to the lake; raising it makes every
 # job rebuild its shared stages instead of reading ones written by older code.
-STAGE_FORMAT = "3"
+STAGE_FORMAT = "4"
 
 
 def build_session(master: str | None = None, app: str = "tiplake",
