@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiplake import fs
+from tiplake.functions.columns import iso_utc
 from tiplake.models.evaluation import to_json
 from tiplake.operators import logs, requests as req, runs, storage
+from tiplake.operators.ordered import latest_before
 from tiplake.operators.profile import approx_quantiles
 from tiplake.session import lake_path, table_path
 
@@ -109,6 +111,20 @@ def request_validation_report(spark: SparkSession, source_dir: str) -> DataFrame
     return req.validation_report(req.parse_requests(_requests(spark, source_dir)))
 
 
+def served_model_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which model answered each accepted request, by the latest deployment to
+    its endpoint, with the model's validation error and training time."""
+    accepted = (req.parse_requests(_requests(spark, source_dir)).where(F.col("status") == 200)
+                .select("request_id", "endpoint", "received_at"))
+    deployments = _table(spark, source_dir, "model_deployments").distinct()
+    served = latest_before(accepted, deployments, "endpoint", "received_at", "deployed_at", "deployment_id")
+    trained = (_table(spark, source_dir, "training_jobs").groupBy("job_name")
+               .agg(F.max_by(F.struct(runs.metric_value("final_metrics", "validation:mae").alias("valid_mae"), "ended_at"),
+                             "created_at").alias("job")))
+    return (served.select("request_id", "endpoint", "event.deployment_id", "event.job_name").join(trained, "job_name", "left")
+            .select("request_id", "endpoint", "deployment_id", "job_name", "job.valid_mae", iso_utc("job.ended_at").alias("trained_at")))
+
+
 def endpoint_latency_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return req.latency_summary(_requests(spark, source_dir).select("endpoint", "latency_ms"))
 
@@ -149,6 +165,18 @@ def monthly_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB).
 
+# Expects the accepted requests of parse_score_requests as a view.
+SERVED_MODEL_LOG_SQL = """
+WITH r AS (SELECT DISTINCT request_id, endpoint, received_at FROM score_requests SEMI JOIN accepted USING (request_id)),
+s AS (SELECT r.request_id, r.endpoint, (
+        SELECT max(struct_pack(t := d.deployed_at, i := d.deployment_id, j := d.job_name)) FROM model_deployments d
+        WHERE d.endpoint = r.endpoint AND d.deployed_at <= r.received_at) AS m FROM r)
+SELECT s.request_id, s.endpoint, m.i AS deployment_id, m.j AS job_name,
+       list_filter(final_metrics, lambda x: x.metric_name = 'validation:mae')[1].value AS valid_mae,
+       strftime(ended_at, '%Y-%m-%dT%H:%M:%SZ') AS trained_at
+FROM s LEFT JOIN training_jobs t ON t.job_name = m.j
+"""
+
 def _r(expr: str, dp: int) -> str:
     return f"CAST(round(CAST({expr} AS DECIMAL(38, 10)), {dp}) AS DOUBLE)"
 
