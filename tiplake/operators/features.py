@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tiplake.functions.columns import (epoch_seconds, is_rush_hour, is_weekend, iso_weekday,
                                        safe_div, seconds_between)
+from tiplake.operators.ordered import latest_before
 from tiplake.schemas import FEATURE_TABLE_COLUMNS
 
 SPLIT_CUTOFF = "2024-03-01 00:00:00"
@@ -18,15 +19,34 @@ def _cutoff(cutoff: str) -> F.Column:
     return F.lit(cutoff).cast("timestamp_ntz")
 
 
-def eligible_trips(clean: DataFrame) -> DataFrame:
-    """Card trips (cash tips are not recorded) with plausible minutes,
-    distance, fare and tip."""
+CARD, CASH = 1, 2
+
+
+def plausible_trips(clean: DataFrame, payment_type: int) -> DataFrame:
+    """Trips paid one way, with plausible minutes, distance and fare."""
     return clean.where(
-        (F.col("payment_type") == 1)
+        (F.col("payment_type") == payment_type)
         & F.col("trip_minutes").between(1, 180)
         & (F.col("trip_distance") < 100)
-        & F.col("fare_amount").between(2.5, 500)
-        & (F.col("tip_amount") >= 0) & (F.col("tip_amount") < 200))
+        & F.col("fare_amount").between(2.5, 500))
+
+
+def eligible_trips(clean: DataFrame) -> DataFrame:
+    """Plausible card trips (cash tips are not recorded) with a plausible tip."""
+    return plausible_trips(clean, CARD).where((F.col("tip_amount") >= 0) & (F.col("tip_amount") < 200))
+
+
+def cash_features(clean: DataFrame, n: int = HISTORY_ROWS, rows_per_slice: int = 2_000_000) -> DataFrame:
+    """Model features of cash trips. Zone rates and history are those of the
+    card trips before each of them, as a cash trip's own tip is unknown."""
+    ts = "tpep_pickup_datetime"
+    cards, cash = eligible_trips(clean), calendar_features(plausible_trips(clean, CASH))
+    after = zone_history(cards.select("trip_id", "pulocationid", ts, "fare_amount", "tip_amount"), n=n, rows_per_slice=rows_per_slice,
+                         columns=lambda w, ts, n: {"mean_fare": F.avg("fare_amount").over(w.rowsBetween(1 - n, 0))})
+    placed = latest_before(cash.drop("tip_amount"), after, "pulocationid", ts, ts, "trip_id", rows_per_slice, row_tie="trip_id")
+    history = {"zone_rolling_fare_20": F.col("event.mean_fare"), "zone_prev_tip": F.col("event.tip_amount"),
+               "zone_seconds_since_prev": seconds_between(F.col(f"event.{ts}"), F.col(ts))}
+    return attach_encoding(placed.withColumns(history).drop("event"), target_encode(cards))
 
 
 def calendar_features(df: DataFrame, ts: str = "tpep_pickup_datetime") -> DataFrame:
@@ -71,20 +91,25 @@ def attach_encoding(df: DataFrame, stats: DataFrame, key: str = "pulocationid")
     return df.join(stats, key, "left")
 
 
+def history_columns(w, ts: str = "tpep_pickup_datetime", n: int = HISTORY_ROWS) -> dict[str, F.Column]:
+    """What the trips before a trip say, over a zone's trips in order."""
+    return {
+        "zone_rolling_fare_20": F.avg("fare_amount").over(w.rowsBetween(-n, -1)),
+        "zone_prev_tip": F.lag("tip_amount").over(w),
+        "zone_seconds_since_prev": seconds_between(F.lag(ts).over(w), F.col(ts)),
+    }
+
+
 def zone_history_plain(df: DataFrame, key: str = "pulocationid", ts: str = "tpep_pickup_datetime",
                        tie: str = "trip_id", n: int = HISTORY_ROWS) -> DataFrame:
     """Zone-history windows as one window per zone: the plain form, which
     ``zone_history`` must equal (its tests compare the two)."""
-    w = Window.partitionBy(key).orderBy(ts, tie)
-    return df.withColumns({
-        "zone_rolling_fare_20": F.avg("fare_amount").over(w.rowsBetween(-n, -1)),
-        "zone_prev_tip": F.lag("tip_amount").over(w),
-        "zone_seconds_since_prev": seconds_between(F.lag(ts).over(w), F.col(ts)),
-    })
+    return df.withColumns(history_columns(Window.partitionBy(key).orderBy(ts, tie), ts, n))
 
 
 def zone_history(df: DataFrame, key: str = "pulocationid", ts: str = "tpep_pickup_datetime",
-                 tie: str = "trip_id", n: int = HISTORY_ROWS, rows_per_slice: int = 2_000_000) -> DataFrame:
+                 tie: str = "trip_id", n: int = HISTORY_ROWS, rows_per_slice: int = 2_000_000,
+                 columns=history_columns) -> DataFrame:
     """Per zone, ordered by pickup then ``tie``: mean fare of up to ``n``
     preceding trips, the preceding trip's tip and the seconds since it.
 
@@ -94,7 +119,8 @@ def zone_history(df: DataFrame, key: str = "pulocationid", ts: str = "tpep_picku
     trips that precede it in its zone as carry rows: the last ``n`` rows of
     each slice (a top-n per slice, limited before the shuffle) are ordered per
     zone - at most ``n`` rows per slice - and every slice takes the ``n``
-    rows before its own.  Results equal ``zone_history_plain``.
+    rows before its own.  Results equal ``zone_history_plain``.  Other
+    ``columns`` may be given that look back at most ``n`` trips.
     """
     sec = epoch_seconds(ts)
     spans = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min(sec).alias("_lo"), F.max(sec).alias("_hi"))
@@ -118,12 +144,7 @@ def zone_history(df: DataFrame, key: str = "pulocationid", ts: str = "tpep_picku
              .select(key, "_slice", "_r.*")
              .withColumn("_carry", F.lit(True)))
     both = sliced.withColumn("_carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
-    w = Window.partitionBy(key, "_slice").orderBy(ts, tie)
-    out = both.withColumns({
-        "zone_rolling_fare_20": F.avg("fare_amount").over(w.rowsBetween(-n, -1)),
-        "zone_prev_tip": F.lag("tip_amount").over(w),
-        "zone_seconds_since_prev": seconds_between(F.lag(ts).over(w), F.col(ts)),
-    })
+    out = both.withColumns(columns(Window.partitionBy(key, "_slice").orderBy(ts, tie), ts, n))
     return out.where(~F.col("_carry")).drop("_carry", "_slice")
 
 

@@ -181,6 +181,47 @@ def model_drift_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
                         "train_rule_mae", "valid_rule_mae", change["rule"])
 
 
+def estimate_cash_tips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup zone, the recorded tips of card trips and the tips that the
+    model, learned from card trips, expects of the cash trips."""
+    model, _ = tip_model(spark, source_dir)
+    clean = stages.clean_table(spark, source_dir)
+    cash = gb.predict(model, feat.cash_features(clean).select("pulocationid", *FEATURES), "_p")
+    trips = (feat.eligible_trips(clean).select("pulocationid", F.col(TARGET).alias("card"), F.lit(None).cast("double").alias("cash"))
+             .unionByName(cash.select("pulocationid", clip_strict("_p").alias("cash")), allowMissingColumns=True))
+    return trips.groupBy("pulocationid").agg(
+        F.count("card").alias("card_trips"), F.count("cash").alias("cash_trips"),
+        F.coalesce(F.sum("card"), F.lit(0.0)).alias("card_tips"), F.coalesce(F.sum("cash"), F.lit(0.0)).alias("estimated_cash_tips"))
+
+
+def walk_forward_backtest(spark: SparkSession, source_dir: str, months=("2024-02-01", "2024-03-01"),
+                          params: gb.BoostParams = gb.NAMED_SETTINGS["default"]) -> DataFrame:
+    """Error on each test month of a model trained on the months before it.
+    A fold's features and zone rates come from trips before its month ends and
+    begins; a month without trips on both sides gives no row."""
+    from concurrent.futures import ThreadPoolExecutor
+    clean = stages.clean_table(spark, source_dir)
+
+    def fold(month: str) -> tuple | None:
+        path = run_path(spark, source_dir, "backtest", month)
+        ends = F.add_months(F.lit(month).cast("date"), 1).cast("timestamp_ntz")
+        (feat.build_features(clean.where(F.col("tpep_pickup_datetime") < ends), cutoff=f"{month} 00:00:00")
+         .write.partitionBy("split").parquet(path))
+        rows = spark.read.schema(stages.features_table(spark, source_dir).schema).parquet(path)
+        train, test = (rows.where(F.col("split") == s) for s in ("train", "valid"))
+        base = train.agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("tip"), F.avg(F.try_divide(TARGET, "fare_amount")).alias("rate")).first()
+        if not base.n or test.isEmpty():
+            return None
+        scored = gb.predict(gb.fit_early_stopped(train, params).model, test.select(TARGET, *FEATURES), "_p")
+        guesses = clip_strict("_p"), F.lit(base.tip), F.coalesce("zone_tip_rate", F.lit(base.rate)) * F.col("fare_amount")
+        return month, base.n, *scored.agg(F.count(F.lit(1)), *[F.avg(F.abs(g - F.col(TARGET))) for g in guesses]).first()
+
+    with ThreadPoolExecutor(max_workers=len(months)) as pool:
+        rows = [row for row in pool.map(fold, months) if row]
+    return spark.createDataFrame(rows, "test_month string, train_rows bigint, test_rows bigint, model_mae double, mean_mae double, "
+                                       "rule_mae double").withColumn("test_month", F.to_date("test_month"))
+
+
 def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predictions of the model in memory and of the same model saved and loaded again."""
     model, _ = tip_model(spark, source_dir)

@@ -12,8 +12,11 @@ from tiplake import fs
 from tiplake.functions.columns import iso_utc
 from tiplake.models.evaluation import to_json
 from tiplake.operators import logs, requests as req, runs, storage
+from tiplake.operators.drift import feature_drift
 from tiplake.operators.ordered import latest_before
 from tiplake.operators.profile import approx_quantiles
+from tiplake.plans import stages
+from tiplake.schemas import FEATURES
 from tiplake.session import lake_path, table_path
 
 log = logging.getLogger(__name__)
@@ -125,6 +128,14 @@ def served_model_log(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("request_id", "endpoint", "deployment_id", "job_name", "job.valid_mae", iso_utc("job.ended_at").alias("trained_at")))
 
 
+def training_serving_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feature values of accepted scoring requests against the training split."""
+    accepted = req.parse_requests(_requests(spark, source_dir)).where(F.col("status") == 200)
+    serving = req.trip_features(accepted.select(F.explode("trips").alias("trip")))
+    train = stages.features_table(spark, source_dir).where(F.col("split") == "train")
+    return feature_drift(train, serving, FEATURES)
+
+
 def endpoint_latency_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return req.latency_summary(_requests(spark, source_dir).select("endpoint", "latency_ms"))
 
