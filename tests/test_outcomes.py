@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime
 
@@ -10,9 +11,9 @@ import pytest
 from tests.conftest import data_dir
 from tiplake import fs
 from tiplake.operators.runs import gate_history
-from tiplake.plans import models, stages, trips
+from tiplake.plans import models, ops, stages, trips
 from tiplake.session import lake_path
-from tiplake.sources.lake import parquet_to_csv
+from tiplake.sources.lake import parquet_to_csv, read_csv
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
@@ -51,11 +52,30 @@ def test_metrics_follow_the_written_pairs(spark, scratch):
 
 
 def test_a_csv_copy_is_whole_or_an_error(spark, scratch):
-    rows = spark.createDataFrame([(1, " Y "), (2, None)], "Id long, Flag string")
+    rows = spark.createDataFrame([(1, " Y "), (2, None), (3, "")], "Id long, Flag string")
     assert parquet_to_csv(rows, f"{scratch}/copy") and not parquet_to_csv(rows, f"{scratch}/copy")
-    back = spark.read.option("header", True).csv(f"{scratch}/copy")
-    assert sorted(map(tuple, back.collect())) == [("1", " Y "), ("2", None)]
+    assert sorted(map(tuple, read_csv(spark, f"{scratch}/copy", rows.schema).collect())) == [(1, " Y "), (2, None), (3, "")]
     rows.write.csv(f"{scratch}/half")
     os.remove(f"{scratch}/half/_SUCCESS")
     with pytest.raises(FileExistsError):
         parquet_to_csv(rows, f"{scratch}/half")
+
+
+def test_only_a_model_that_can_be_copied_is_promoted(spark, scratch):
+    """The better run's model is out of reach at first: nothing is written."""
+    def jobs(folder: str, artifact: str) -> str:
+        rows = [(f"tips-gbm-{i}", datetime(2024, 3, i), "Completed", "{}", [("validation:mae", mae)], 60, path)
+                for i, mae, path in ((1, 1.5, f"{scratch}/other"), (2, 1.2, artifact))]
+        spark.createDataFrame(rows, "job_name string, created_at timestamp_ntz, status string, hyperparameters string, final_metrics "
+                              "array<struct<metric_name string, value double>>, billable_seconds long, artifact string"
+                              ).write.parquet(f"{folder}/training_jobs.parquet")
+        return folder
+
+    out = f"{scratch}/lake"
+    lost = ops.promote_best_run(spark, jobs(f"{scratch}/a", "nowhere://models/model.tar.gz"), out).first()
+    assert lost.job_name == "tips-gbm-2" and not os.path.exists(out)
+    with open(f"{scratch}/model.tar.gz", "w") as model:
+        model.write("trees")
+    kept = ops.promote_best_run(spark, jobs(f"{scratch}/b", f"{scratch}/model.tar.gz"), out).first()
+    with open(kept.candidate_path) as copy, open(f"{out}/models/candidate/candidate.json") as record:
+        assert copy.read() == "trees" and json.load(record)["job_name"] == "tips-gbm-2"

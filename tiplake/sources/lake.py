@@ -34,8 +34,9 @@ def parquet_to_csv(df: DataFrame, path: str) -> bool:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Typed CSV scan by position; unreadable cells are NULL."""
-    return (spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
+    """Typed CSV scan by position; empty and unreadable cells are NULL, and
+    empty text in quotes is text."""
+    return (spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").option("nullValue", "\0")
             .option("timestampNTZFormat", CSV_TIME_FORMAT).option("timestampFormat", CSV_TIME_FORMAT).csv(path))
 
 
