@@ -115,6 +115,26 @@ def test_licences_of_a_tree(spark):
     assert licenses.licences(table.where("path = 'no'")).count() == 0
 
 
+def test_licences_in_usual_wordings(spark):
+    gnu = ("# This {} is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n"
+           "# the Free Software Foundation{} either version {} of the License, or\n# (at your option) any later version.\n")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+           "1. Redistributions of source code must retain the above copyright notice.\n")
+    clause = ("3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from\n"
+              "   this software without specific prior written permission.\n")
+    want = [("MIT", "This project is released under the MIT License."), ("Apache-2.0", "This project is licensed under the Apache License 2.0"),
+            ("GPL-3.0", gnu.format("program", ":", "", ",", "3")), ("GPL-2.0", gnu.format("program", ";", "", ";", "2")),
+            ("LGPL-2.1", gnu.format("library", ";", "Lesser ", ";", "2.1")), ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999"),
+            ("LGPL-2.0", "GNU LIBRARY GENERAL PUBLIC LICENSE\n  Version 2, June 1991"),
+            ("BSD-2-Clause", bsd), ("BSD-3-Clause", bsd + clause), ("MPL-2.0", "// SPDX-License-Identifier: MPL-2.0"),
+            (None, "This program is released under the license of its maker.")]
+    rng = random.Random(3)
+    files = [(f"{i}/x", f"{prose(rng, 30)}\n{text}\n{prose(rng, 30)}") for i, (_, text) in enumerate(want)]
+    files += [(f"prose/{i}", prose(rng, 30)) for i in range(3_000)]
+    got = {r.path: r.licence for r in licenses.licences(spark.createDataFrame(files, "path string, text string")).where("licence is not null").collect()}
+    assert got == {f"{i}/x": licence for i, (licence, _) in enumerate(want) if licence}
+
+
 def test_conversations_from_quotes(spark):
     # Made-up mail.
     messages = [(1, "Shall we meet?\nOn Monday perhaps."), (2, "On Tue, A wrote:\n> Shall we meet?\n> On Monday perhaps.\n\nYes."),
