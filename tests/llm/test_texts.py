@@ -54,6 +54,19 @@ def test_language_of_held_out_texts(spark):
     assert {r[0].lang for r in docs.select(language.language(none, docs)).collect()} == {"und"}
 
 
+def test_texts_of_no_known_language_are_rejected(spark):
+    rng = random.Random(5)
+    known = {"aa": [w for w in WORDS if w[0] in "bdfg"], "bb": [w for w in WORDS if w[0] in "klmn"]}
+    rows = [(i, prose(rng, rng.randrange(5, 200), known[lang]), lang) for i, lang in enumerate(sorted(known) * 150)]
+    rows += [(1000 + i, "".join(rng.choices("qwxyzvjch ", k=300)), "aa") for i in range(3)]  # made-up noise with a wrong language
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    unlike = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=400)) for _ in range(20)]
+    unlike += [prose(rng, 80, [a + w + b for w in known["aa"][:40] for a in "aeiou" for b in "stk"]) for _ in range(20)]  # shares trigrams with a known one
+    like = [prose(rng, words, known[lang]) for lang in known for words in (1, 2, 4, 8, 300) for _ in range(10)] + ["banbanban " * 200]
+    assert model.predict(unlike)["rejected"].all()
+    assert not model.predict(like)["rejected"].any()
+
+
 def plain_alignment(item, passage):
     """Smith-Waterman, cell by cell."""
     table = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]

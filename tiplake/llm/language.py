@@ -3,8 +3,9 @@
 A text is the normalised TF-IDF vector of its letter trigrams, hashed into a
 fixed number of buckets. Each language has several centroids, found by
 clustering, so that it may have several kinds of text. The language of the
-centroid with the largest cosine wins; a text farther from it than any text
-it was made of, with a margin, is rejected.
+centroid with the largest cosine wins. A text is rejected if it lies farther
+from it than held-out texts that belong there and have as many different
+trigrams, so short and repetitive texts may lie farther away.
 """
 
 from __future__ import annotations
@@ -25,11 +26,14 @@ BUCKETS = 1 << _BITS
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _CHUNK = 1 << 20
 _ROWS = 256
+#: Different trigrams from which on a centroid's reach holds, up to the next number.
+KINDS = 4 << np.arange(11)
 
 
-def trigram_counts(text: str | None) -> np.ndarray | None:
-    """Bucket counts of all letter trigrams, with word ends; None without letters."""
-    line = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+def trigram_counts(text: str | None, most: int | None = None) -> np.ndarray | None:
+    """Bucket counts of all letter trigrams, with word ends, or of those in the
+    first ``most`` letters and spaces; None without letters."""
+    line = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()[:most]
     if not line:
         return None
     codes, counts = np.frombuffer(f" {line} ".encode("utf-32-le"), "<u4"), np.zeros(BUCKETS, np.int64)
@@ -40,13 +44,14 @@ def trigram_counts(text: str | None) -> np.ndarray | None:
     return counts
 
 
-def vectors(texts: list, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors of ``texts`` and whether each has letters; zeros if not."""
-    out, has = np.zeros((len(texts), BUCKETS), np.float32), np.zeros(len(texts), bool)
+def vectors(texts: list, idf: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of ``texts``, or of their beginnings, and the different
+    trigrams of each; zeros for texts without letters."""
+    out, kinds = np.zeros((len(texts), BUCKETS), np.float32), np.zeros(len(texts), np.int64)
     for i, text in enumerate(texts):
-        if (counts := trigram_counts(text)) is not None:
-            out[i], has[i] = np.log1p(counts) * idf, True
-    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12), has
+        if (counts := trigram_counts(text, most)) is not None:
+            out[i], kinds[i] = np.log1p(counts) * idf, np.count_nonzero(counts)
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12), kinds
 
 
 @dataclass(frozen=True)
@@ -54,22 +59,24 @@ class LanguageModel:
     idf: np.ndarray
     langs: list[str]  #: language of each centroid
     centroids: np.ndarray
-    reach: np.ndarray  #: smallest cosine that a centroid accepts
+    reach: np.ndarray  #: smallest cosine that a centroid accepts from texts of each of KINDS
 
     def predict(self, texts: list) -> pd.DataFrame:
-        points, has = vectors(texts, self.idf)
+        points, kinds = vectors(texts, self.idf)
         if not self.langs:
             return pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "rejected": True}, index=range(len(texts)))
         cosines = points @ self.centroids.T
         best = cosines.argmax(axis=1)
         score = np.clip(cosines[np.arange(len(texts)), best], 0, 1).astype(float)
+        has, band = kinds > 0, np.searchsorted(KINDS, kinds, "right") - 1
+        far = (band >= 0) & (score < self.reach[best, band])
         return pd.DataFrame({"lang": np.where(has, np.array(self.langs, object)[best], UNKNOWN),
-                             "score": np.where(has, score, 0.0), "rejected": ~has | (score < self.reach[best])})
+                             "score": np.where(has, score, 0.0), "rejected": ~has | far})
 
 
 def cluster(points: np.ndarray, clusters: int, rounds: int = 10) -> tuple[np.ndarray, np.ndarray]:
-    """Centroids by cosine, begun at points far from each other, and the
-    smallest cosine of the points of each."""
+    """Centroids by cosine, begun at points far from each other, and the one
+    that each point belongs to."""
     centres = points.mean(axis=0, keepdims=True)
     while len(centres) < min(clusters, len(points)):
         centres = np.vstack([centres, points[(points @ centres.T).max(axis=1).argmin()]])
@@ -77,9 +84,43 @@ def cluster(points: np.ndarray, clusters: int, rounds: int = 10) -> tuple[np.nda
         own = (points @ centres.T).argmax(axis=1)
         centres = np.stack([points[own == k].mean(axis=0) for k in np.unique(own)])
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-    cosines = points @ centres.T
-    own = cosines.argmax(axis=1)
-    return centres, np.array([cosines[own == k, k].min() if (own == k).any() else 1.0 for k in range(len(centres))])
+    return centres, (points @ centres.T).argmax(axis=1)
+
+
+def reaches(texts: list, idf: np.ndarray, points: np.ndarray, own: np.ndarray, centroids: int, least_texts: int = 20) -> np.ndarray:
+    """Smallest cosine that each centroid accepts, for each of KINDS.
+
+    Texts and their beginnings are compared with the centroid of the other
+    texts in their cluster. The limit is half the cosine that all but the lowest
+    twentieth reach, so that single odd texts do not move it, or less where the
+    cosines vary much. Clusters of few texts take the limit of all clusters; where
+    these are few too, the limit for fewer trigrams holds."""
+    sums = np.stack([points[own == k].sum(axis=0) for k in range(centroids)])
+    others = sums[own] - points
+    size = np.linalg.norm(others, axis=1)
+    others, alone = others / np.maximum(size, 1e-12)[:, None], size < 1e-3
+    letters = np.array([trigram_counts(t).sum() for t in texts])
+    cosines, bands, clusters = [], [], []
+    for most in [None, *(4 << np.arange(int(letters.max()).bit_length()))]:
+        use = np.flatnonzero(~alone & (letters > (most or 0)))
+        starts, kinds = vectors([texts[i] for i in use], idf, most)
+        cosines.append((starts * others[use]).sum(axis=1))
+        bands.append(np.searchsorted(KINDS, kinds, "right") - 1)
+        clusters.append(own[use])
+    cosines, bands, clusters = map(np.concatenate, (cosines, bands, clusters))
+
+    out = np.zeros((centroids, len(KINDS)))
+    for band in range(len(KINDS)):
+        for k in range(centroids):
+            there = bands == band
+            mine = there & (clusters == k)
+            chosen = cosines[mine if mine.sum() >= least_texts else there]
+            if len(chosen) >= least_texts:
+                low, middle = np.quantile(chosen, [0.05, 0.5])
+                out[k, band] = max(0.0, min(low / 2, 2 * low - middle))
+            elif band:
+                out[k, band] = out[k, band - 1]
+    return out
 
 
 def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,18 +132,16 @@ def _document_frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
     yield pd.DataFrame({"bucket": np.arange(-1, BUCKETS), "n": np.concatenate([[rows], found])})
 
 
-def fit(known: DataFrame, texts_per_lang: int = 400, clusters: int = 4, margin: float = 0.1) -> LanguageModel:
+def fit(known: DataFrame, texts_per_lang: int = 400, clusters: int = 4) -> LanguageModel:
     """Learn from ``known (doc_id, text, lang)``; rows without a language are
     left out. Document frequencies cover all other rows; the centroids are
     clustered from at most ``texts_per_lang`` texts of each language, chosen
-    by a hash of the id. ``margin`` is the share of the smallest cosine of a
-    centroid's own texts that a text still needs. Without rows every text is
-    rejected."""
+    by a hash of the id. Without rows every text is rejected."""
     known = known.select("doc_id", "text", "lang").where("lang is not null")
     frequency = (known.select("text").mapInPandas(_document_frequencies, "bucket long, n long")
                  .groupBy("bucket").agg(F.sum("n").alias("n")).orderBy("bucket").toPandas()["n"].to_numpy(float))
     if not len(frequency) or not frequency[0]:
-        return LanguageModel(np.ones(BUCKETS), [], np.zeros((0, BUCKETS)), np.zeros(0))
+        return LanguageModel(np.ones(BUCKETS), [], np.zeros((0, BUCKETS)), np.zeros((0, len(KINDS))))
     idf = np.log((1 + frequency[0]) / (1 + frequency[1:])) + 0.1
 
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
@@ -110,16 +149,17 @@ def fit(known: DataFrame, texts_per_lang: int = 400, clusters: int = 4, margin:
     sample = known.join(F.broadcast(chosen), "doc_id")  # texts_per_lang ids for each language
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
-        points, has = vectors(group.sort_values(["doc_id", "text"])["text"].tolist(), idf)
-        if not has.any():
+        texts = [t for t in group.sort_values(["doc_id", "text"])["text"] if trigram_counts(t) is not None]
+        if not texts:
             return pd.DataFrame({"lang": [], "reach": [], "centroid": []})
-        centres, least = cluster(points[has], clusters)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "reach": margin * least, "centroid": list(centres)})
+        points, _ = vectors(texts, idf)
+        centres, own = cluster(points, clusters)
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "reach": list(reaches(texts, idf, points, own, len(centres))), "centroid": list(centres)})
 
-    rows = sample.groupBy("lang").applyInPandas(centroids, "lang string, reach double, centroid array<float>").toPandas()
+    rows = sample.groupBy("lang").applyInPandas(centroids, "lang string, reach array<double>, centroid array<float>").toPandas()
     rows = rows.sort_values("lang", kind="stable")
     return LanguageModel(idf, rows["lang"].tolist(), np.stack(rows["centroid"]).astype(np.float32) if len(rows) else np.zeros((0, BUCKETS)),
-                         rows["reach"].to_numpy())
+                         np.stack(rows["reach"]) if len(rows) else np.zeros((0, len(KINDS))))
 
 
 def language(model: LanguageModel, docs: DataFrame, text: str = "text"):
