@@ -62,8 +62,7 @@ def test_pieces_cover_a_document_and_leave_little_empty():
 def test_ranks_give_the_ids_of_the_tokenizer_file():
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    for text in ("Hello  world,\n\n it's 12345 o'clock", "été   à l'école ß", "<|endoftext|> x", " ", "", "日本語 😀\t\tx  "):
+    for text in ("Hello  world,\n\n it's 12345 o'clock", "été   à l'école ß", "<|endoftext|> x", "one<|endoftext|><|endoftext|>\n two <|endoftext|>", "<|endoftext", " ", "", "日本語 😀\t\tx  "):
         assert tokenizer(ranks_path())(text) == plain.encode(text, add_special_tokens=False).ids
 
 

@@ -11,9 +11,10 @@ length. At its end a worker lays its unfinished sequences end to end.
 from __future__ import annotations
 
 import base64
+import json
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,15 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 @lru_cache(maxsize=2)
 def tokenizer(path: str):
     """Function from a text to its ids, for a file of byte-level BPE ranks.
-    Strings of special tokens are ordinary text."""
+    Tokens that the tokenizer file of the same name adds, such as
+    ``<|endoftext|>``, have their own ids wherever a text contains them."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    with open(path.removesuffix(".tiktoken") + ".json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return partial(tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added).encode, allowed_special="all")
 
 
 def cut(tokens: int, capacity: int, slack: int) -> list[tuple[int, int]]:
