@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiplake.llm import language, leaks, packing, sharding, simhash, topk, toxicity, warc
+from tiplake.llm import language, leaks, packing, quality, sharding, simhash, topk, toxicity, warc
 from tiplake.session import checkpoint_root, table_path
 
 
@@ -83,3 +83,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that copy a benchmark item, one row per document and item."""
     return leaks.leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    return quality.judge(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
