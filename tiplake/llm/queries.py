@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiplake.llm import language, leaks, packing, quality, sharding, simhash, topk, toxicity, warc
+from tiplake.llm import language, leaks, packing, quality, sharding, simhash, topk, toxicity, warc, whitening
 from tiplake.session import checkpoint_root, table_path
 
 
@@ -89,3 +89,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether it is kept."""
     return quality.judge(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on their 16 leading components, one row for each. The
+    deviation is null where a long cannot hold it."""
+    vectors = whitening.whole_vectors(_table(spark, folder, "embeddings"))
+    return whitening.whiten(vectors, components=16).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
