@@ -8,9 +8,11 @@ restarted from its checkpoint after the second.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.conftest import assert_same_rows, data_dir
 from tiplake.models import boosting as gb
@@ -20,7 +22,7 @@ from tiplake.operators.logs import LANDING_GROUP, alarm_transitions, error_count
 from tiplake.plans import stages
 from tiplake.schemas import RAW_TRIP_COLUMNS
 from tiplake.sources.footers import footer_stats, list_files
-from tiplake.streaming.alarms import alarm_stream
+from tiplake.streaming.alarms import alarm_stream, current_counts
 from tiplake.streaming.ingest import ingest_trip_stream
 from tiplake.streaming.landings import monitor_landings
 from tiplake.streaming.requests import score_request_stream
@@ -63,23 +65,48 @@ def test_trip_ingest_stream_survives_restart(spark, scratch):
     assert_same_rows(out.collect(), batch.collect())
 
 
-def test_alarm_stream_equals_batch(spark, scratch):
+@pytest.mark.parametrize("repeats_within", [None, "30 days"])
+def test_alarm_stream_equals_batch(spark, scratch, repeats_within):
+    """Files come one by one, with a stop after each few; a file comes twice."""
     src = data_dir("odd")
     table = pq.read_table(f"{src}/app_logs.parquet")
     landing = os.path.join(scratch, "logs")
-    first, second = _waves(table, landing, 8, sort_by="ingested_at")
+    first, second = _waves(table, landing, 6, sort_by="ingested_at")
+    second.append((os.path.join(landing, "part-again.parquet"), first[1][1]))
     counts, ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
-    _drop(first)
-    alarm_stream(spark, landing, counts, ckpt)
-    _drop(second)
-    streamed = alarm_stream(spark, landing, counts, ckpt).collect()
+    for files in (first, second[:1], second[1:]):
+        _drop(files)
+        streamed = alarm_stream(spark, landing, counts, ckpt, files_per_batch=2, repeats_within=repeats_within).collect()
     logs = spark.read.parquet(f"{src}/app_logs.parquet").where(f"log_group = '{LANDING_GROUP}'").dropDuplicates(["event_id"])
     assert_same_rows(streamed, alarm_transitions(error_counts(logs)).collect())
     assert {r.state for r in streamed} == {"ALARM", "OK"}
+    got = {r.window_start: r.errors for r in current_counts(spark, counts).collect()}
+    assert got == {r.window_start: r.errors for r in error_counts(logs).where("errors > 0").collect()}
+
+
+def test_alarm_stream_does_not_read_old_lines_again(spark, scratch):
+    """Log lines made up for the test: the second run finds only the new file, and a line hours late ends an alarm's gap."""
+    folder = os.path.join(scratch, "logs")
+    os.makedirs(folder)
+
+    def land(name, minutes):
+        rows = [{"event_id": 100 * shipment + m, "log_group": LANDING_GROUP, "log_stream": "s", "ts": datetime(2024, 1, 1, 0, m),
+                 "ingested_at": datetime(2024, 1, 1, 9), "message": "[ERROR] made up"} for shipment, m in minutes]
+        pq.write_table(pa.Table.from_pylist(rows, schema=pa.schema([
+            ("event_id", pa.int64()), ("log_group", pa.string()), ("log_stream", pa.string()), ("ts", pa.timestamp("us")),
+            ("ingested_at", pa.timestamp("us")), ("message", pa.string())])), os.path.join(folder, name))
+
+    run = lambda: [(r.minute_start.minute, r.state) for r in alarm_stream(spark, folder, scratch + "/counts", scratch + "/ckpt").collect()]
+    land("a.parquet", [(1, 0), (1, 2)])
+    assert run() == [(0, "ALARM"), (1, "OK"), (2, "ALARM"), (3, "OK")]
+    os.remove(os.path.join(folder, "a.parquet"))
+    land("b.parquet", [(2, 1), (1, 2)])
+    assert run() == [(0, "ALARM"), (3, "OK")]
+    assert run() == [(0, "ALARM"), (3, "OK")]
+    assert {r.window_start.minute: r.errors for r in current_counts(spark, scratch + "/counts").collect()} == {0: 1, 1: 1, 2: 1}
 
 
 def test_alarm_example_minutes(spark):
-    from datetime import datetime
     rows = [(datetime(2024, 1, 1, 0, m), e) for m, e in [(0, 2), (1, 1), (3, 1)]]
     counts = spark.createDataFrame(rows, "window_start timestamp_ntz, errors long")
     got = [(r.minute_start.minute, r.state) for r in alarm_transitions(counts).collect()]
