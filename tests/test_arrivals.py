@@ -34,12 +34,15 @@ def test_a_late_error_in_a_folder_table_raises_its_alarm(spark, scratch):
     assert [(r.minute_start, r.state) for r in got if r.state == "ALARM"] == [(late, "ALARM"), (now, "ALARM")]
 
 
-def test_a_new_file_is_seen_in_the_same_session(spark, scratch):
-    os.makedirs(f"{scratch}/t")
-    before = dataset_key(spark, f"{scratch}/t")
-    with open(f"{scratch}/t/x.parquet", "w") as out:
-        out.write("x")
-    assert dataset_key(spark, f"{scratch}/t") != before
+def test_only_new_trip_files_make_stages_stale(spark, scratch):
+    folder = f"{scratch}/t"
+    os.makedirs(f"{folder}/trip_records.parquet/month=1")
+    keys = [dataset_key(spark, folder)]
+    for name in ("trip_records.parquet/a", "trip_records.parquet/month=1/b", "app_logs.parquet"):
+        with open(f"{folder}/{name}", "w") as out:
+            out.write("x")
+        keys.append(dataset_key(spark, folder))
+    assert len(set(keys[:3])) == 3 and keys[2] == keys[3]
 
 
 def test_ranks_of_a_million_rows_are_one_to_n(spark):

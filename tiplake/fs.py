@@ -4,6 +4,7 @@ Spark can read (local disk, HDFS, object stores)."""
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -104,9 +105,34 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(spath, dpath))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+class Entry(NamedTuple):
+    """A file or folder: its path, kind, bytes and time of change."""
+    path: str
+    is_folder: bool
+    length: int
+    modified: int
+
+
+_STATUS = re.compile(r"path=(.*?); isDirectory=(\w+); (?:length=(\d+); )?.*?modification_time=(\d+)")
+
+
+def listing(spark: SparkSession, path: str, depth: int = 1) -> list[Entry]:
+    """What lies in the folder ``path``, down to ``depth`` levels, by name; the
+    file itself where ``path`` is one, and nothing where it does not exist."""
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    if not fs.getFileStatus(hpath).isDirectory():
+        depth = 0
+    jvm, found = spark.sparkContext._jvm, []
+    for level in range(min(depth, 1), depth + 1):
+        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/*" * level))
+        for status in statuses:  # as text, to ask for each entry once
+            name, kind, length, modified = _STATUS.search(status.toString()).groups()
+            found.append(Entry(name, kind == "true", int(length or 0), int(modified)))
+    return sorted(found)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    return [x.path.rsplit("/", 1)[1] for x in listing(spark, path) if x.is_folder]

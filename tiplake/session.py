@@ -18,11 +18,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tiplake import fs
+
 LAKE_ROOT_CONF = "spark.tiplake.lakeRoot"
 
 # Layout version of the stages written to the lake; raising it makes every
 # job rebuild its shared stages instead of reading ones written by older code.
-STAGE_FORMAT = "4"
+STAGE_FORMAT = "5"
 
 
 def build_session(master: str | None = None, app: str = "tiplake",
@@ -63,6 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tiplake-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -77,25 +81,13 @@ def lake_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def _fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Names, sizes and modification times of the files under ``source_dir``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(source_dir)
-    fsys = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fsys.exists(hpath):
-        return "absent"
-    items = []
-    files = fsys.listFiles(hpath, True)
-    while files.hasNext():
-        st = files.next()
-        items.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(items)).encode()).hexdigest()[:8]
-
-
 def dataset_key(spark: SparkSession, source_dir: str) -> str:
-    """A short folder name for one input folder and its current content, so
-    derived stages are rebuilt when the input changes."""
-    return f"{_folder_name(source_dir)}-{_fingerprint(spark, source_dir.rstrip('/'))}-f{STAGE_FORMAT}"
+    """A short folder name for one input folder and its current trip files, by
+    their names, sizes and times. What is derived from trips is built again when
+    these change, but not when files of other tables arrive."""
+    files = [x for x in fs.listing(spark, table_path(source_dir, "trip_records"), depth=3) if not x.is_folder]
+    content = hashlib.sha1("\n".join(map(str, files)).encode()).hexdigest()[:8] if files else "absent"
+    return f"{_folder_name(source_dir)}-{content}-f{STAGE_FORMAT}"
 
 
 def _folder_name(source_dir: str) -> str:
