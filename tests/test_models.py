@@ -5,14 +5,16 @@ early-stopping rules pick the documented rounds."""
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
+import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tiplake.models import boosting as gb
 from tiplake.models.evaluation import batch_score, holdout_report, scorecard_metrics
+from tiplake.models.trees import BoostedTrees
 from tiplake.plans import models as plans, stages
 
 SMALL = gb.BoostParams(max_rounds=12, patience=3, max_leaves=15, min_rows_per_leaf=20)
@@ -27,7 +29,7 @@ def splits(spark):
 @pytest.fixture(scope="module")
 def fitted(splits):
     train, _ = splits
-    return gb.fit_early_stopped(train, SMALL, first_chunk=6)
+    return gb.fit_early_stopped(train, SMALL)
 
 
 def test_model_beats_mean_and_is_floored(spark, splits, fitted):
@@ -43,12 +45,12 @@ def test_model_beats_mean_and_is_floored(spark, splits, fitted):
 def test_round_trip_and_repeatability(spark, splits, fitted, scratch):
     train, valid = splits
     path = os.path.join(scratch, "model")
-    fitted.model.write().overwrite().save(path)
-    again = PipelineModel.load(path)
+    fitted.model.save(spark, path)
+    again = BoostedTrees.load(spark, path)
     a = gb.predict(fitted.model, valid.select("trip_id", *gb.FEATURES), "a")
     both = gb.predict(again, a, "b")
     assert both.where(F.col("a") != F.col("b")).count() == 0
-    refit = gb.fit_early_stopped(train, SMALL, first_chunk=6)
+    refit = gb.fit_early_stopped(train, SMALL)
     assert refit.rounds == fitted.rounds
     r = gb.predict(refit.model, valid.select("trip_id", *gb.FEATURES), "r").join(
         a.select("trip_id", "a"), "trip_id")
@@ -71,10 +73,15 @@ def test_rate_rule_on_test_slice(spark, splits, fitted):
 
 
 def test_first_rounds_equal_a_shorter_fit(splits):
+    """Boosting goes on where it was: more rounds leave the first ones as they are."""
     train, valid = splits
-    long, short = (gb._pipeline(SMALL, rounds).fit(train) for rounds in (5, 3))
-    both = gb.predict(gb.first_rounds(long, 3), gb.predict(short, valid, "fitted"), "kept")
-    assert both.where("fitted <> kept").count() == 0 < both.count()
+    long, short = (gb.fit_early_stopped(train, replace(SMALL, max_rounds=rounds, patience=50)).model for rounds in (5, 3))
+    assert len(long.trees) == 5 and long.first(3) == short
+
+
+def test_model_does_not_depend_on_partitions(splits, fitted):
+    train, _ = splits
+    assert gb.fit_early_stopped(train.repartition(13, "fare_amount"), SMALL).model == fitted.model
 
 
 def test_saved_features_and_zone_errors(spark):
@@ -102,8 +109,54 @@ def test_stopping_rules():
     assert gb.best_round([3.0, 2.0, 1.0], patience=3) is None
 
 
-def test_leaf_budget_maps_to_depth():
-    assert [gb.BoostParams(max_leaves=n).depth for n in (15, 63, 255)] == [4, 6, 8]
+@pytest.mark.parametrize("leaves,sampled", [(2, 1.0), (7, 1.0), (20, 0.7)])
+def test_trees_keep_their_leaf_budget(splits, leaves, sampled):
+    p = gb.BoostParams(max_rounds=2, max_leaves=leaves, min_rows_per_leaf=5, subsample=sampled, feature_fraction=sampled)
+    for tree in gb.fit_early_stopped(splits[0], p).model.trees:
+        assert sum(left == i for i, left in enumerate(tree.left)) == leaves
+
+
+def test_first_tree_equals_a_plain_search(spark):
+    """Best leaf first, on made-up rows: every split tried on every leaf."""
+    rng = np.random.default_rng(0)
+    x = rng.integers(0, 12, (400, len(gb.FEATURES))).astype(float)
+    y = np.where(x[:, 0] > 5, 3 * x[:, 1], x[:, 2] * x[:, 3]) + rng.integers(0, 3, 400)
+    rows = spark.createDataFrame([(i, float(t), *map(float, r)) for i, (t, r) in enumerate(zip(y, x))],
+                                 "trip_id long, tip_amount double, " + ", ".join(f"{c} double" for c in gb.FEATURES))
+    p = gb.BoostParams(max_rounds=1, max_leaves=6, min_rows_per_leaf=20, l2=2.0)
+    got = gb.fit_early_stopped(rows, p, valid=rows).model
+    error, leaves = y - y.mean(), [np.arange(400)]
+    score = lambda rows: error[rows].sum() ** 2 / (len(rows) + p.l2)
+    while len(leaves) < p.max_leaves:
+        tried = []
+        for at, leaf in enumerate(leaves):
+            for f in range(x.shape[1]):
+                for border in range(11):
+                    low, high = leaf[x[leaf, f] <= border], leaf[x[leaf, f] > border]
+                    if min(len(low), len(high)) >= 20:
+                        tried.append((score(low) + score(high) - score(leaf), at, low, high))
+        _, at, *parts = max(tried, key=lambda t: t[0])
+        leaves[at:at + 1] = parts
+    want = np.full(400, y.mean())
+    for leaf in leaves:
+        want[leaf] += p.learning_rate * error[leaf].sum() / (len(leaf) + p.l2)
+    scored = gb.predict(got, rows, "p").orderBy("trip_id").toPandas()["p"]
+    assert np.allclose(scored, want, atol=1e-5)
+
+
+def test_no_rows_to_fit(splits):
+    assert gb.fit_early_stopped(splits[0].limit(0), SMALL).rounds == 0
+
+
+def test_validated_training_and_sweep(spark, monkeypatch):
+    """Small settings stand in for the named ones, to keep the test short."""
+    src = data_dir("sf0.001")
+    monkeypatch.setattr(gb, "NAMED_SETTINGS", {"default": SMALL, "slow": replace(SMALL, learning_rate=0.02)})
+    runs = {r.config: r for r in plans.hyperparameter_sweep(spark, src, ("default", "slow")).collect()}
+    assert set(runs) == {"default", "slow"} and all(r.rounds <= 12 for r in runs.values())
+    assert runs["default"].valid_mae < runs["slow"].valid_mae
+    card = plans.train_tip_model_validated(spark, src).first()
+    assert card.model_mae < card.mean_mae and card.valid_rows == stages.features_table(spark, src).where("split = 'valid'").count()
 
 
 def test_promotion_runs_both_branches(spark):
@@ -117,4 +170,4 @@ def test_promotion_runs_both_branches(spark):
     runs = lake_path(spark, src, "runs").replace("file:", "")
     approvals = glob.glob(f"{runs}/*/pipeline/*/approved/approved.json")
     assert len(approvals) >= 1
-    assert all(os.path.exists(os.path.join(os.path.dirname(a), "model", "metadata")) for a in approvals)
+    assert all(os.path.exists(os.path.join(os.path.dirname(a), "model", "trees.json")) for a in approvals)

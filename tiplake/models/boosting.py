@@ -1,60 +1,44 @@
-"""Boosted regression trees for the tip, with Spark ML's ``GBTRegressor``.
+"""The tip model: settings, early stopping and use of boosted trees.
 
-A fitted model is a ``PipelineModel``: missing features become the -1
-sentinel (``GBTRegressor`` rejects NULL), the 16 features are assembled
-into a vector, and the trees predict.  The whole pipeline is persisted, so
-every reader scores exactly as the trainer did.
-
-Parameter mapping from leaf-wise histogram boosting: a leaf budget of 2^d - 1
-leaves maps to depth d (15 -> 4, 63 -> 6, 255 -> 8); rows per leaf map to
-``minInstancesPerNode``; Spark's squared loss fits twice the residual, so the
-step size is half the learning rate.  Spark has no L2 leaf penalty.
+A missing feature counts as -1, in training and in scoring. So a NULL, a NaN and
+the -1 of exported files give the same prediction.
 """
 
 from __future__ import annotations
 
 import math
 import time
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
-from pyspark import SparkContext
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiplake.models.trees import BoostedTrees, fit
 from tiplake.schemas import FEATURES, TARGET
 
-SENTINEL = -1.0
-_IN = "_in_"
-
 
 @dataclass
 class BoostParams:
-    """Settings of one boosting run."""
+    """Settings of one boosting run. ``l2`` pulls the values of small leaves to zero."""
     learning_rate: float = 0.1
     max_rounds: int = 300
     max_leaves: int = 63
     min_rows_per_leaf: int = 200
+    l2: float = 1.0
     patience: int = 15
     holdout_fraction: float = 0.1
     subsample: float = 1.0
     feature_fraction: float = 1.0
-    max_bins: int = 64
+    max_bins: int = 128
     seed: int = 42
     stop_metric: str = "squared"
-    extra: dict = field(default_factory=dict)
-
-    @property
-    def depth(self) -> int:
-        return max(1, int(math.ceil(math.log2(self.max_leaves + 1))))
 
     def as_dict(self) -> dict:
-        d = asdict(self)
-        d["max_depth"] = self.depth
-        return d
+        return asdict(self)
 
 
 NAMED_SETTINGS = {
@@ -65,51 +49,6 @@ NAMED_SETTINGS = {
 }
 
 
-def sentinel_stage(features=FEATURES) -> SQLTransformer:
-    """Missing (NULL or NaN) features become -1 inside the pipeline."""
-    cols = ", ".join(
-        f"CAST(coalesce(nanvl(CAST({c} AS DOUBLE), {SENTINEL}), {SENTINEL}) AS DOUBLE) AS {_IN}{c}" for c in features)
-    return SQLTransformer(statement=f"SELECT *, {cols} FROM __THIS__")
-
-
-def _regressor(p: BoostParams, rounds: int) -> GBTRegressor:
-    strategy = "all" if p.feature_fraction >= 1.0 else str(p.feature_fraction)
-    return GBTRegressor(featuresCol="_features", labelCol=TARGET, predictionCol="prediction",
-                        lossType="squared", maxIter=rounds, maxDepth=p.depth, stepSize=p.learning_rate / 2,
-                        minInstancesPerNode=p.min_rows_per_leaf, maxBins=p.max_bins, seed=p.seed,
-                        subsamplingRate=p.subsample, featureSubsetStrategy=strategy, cacheNodeIds=False,
-                        checkpointInterval=10)
-
-
-def _pipeline(p: BoostParams, rounds: int, features=FEATURES) -> Pipeline:
-    assembler = VectorAssembler(inputCols=[_IN + c for c in features], outputCol="_features",
-                                handleInvalid="keep")
-    return Pipeline(stages=[sentinel_stage(features), assembler, _regressor(p, rounds)])
-
-
-def trees(model: PipelineModel) -> GBTRegressionModel:
-    return model.stages[-1]
-
-
-def first_rounds(model: PipelineModel, rounds: int) -> PipelineModel:
-    """The model as it was after its first ``rounds`` boosting rounds."""
-    full = trees(model)
-    gateway = SparkContext._active_spark_context._gateway
-    ml = gateway.jvm.org.apache.spark.ml.regression
-    kept, weights = gateway.new_array(ml.DecisionTreeRegressionModel, rounds), gateway.new_array(gateway.jvm.double, rounds)
-    all_trees = full._java_obj.trees()
-    for i, weight in enumerate(full.treeWeights[:rounds]):
-        kept[i], weights[i] = all_trees[i], weight
-    short = GBTRegressionModel(ml.GBTRegressionModel(full.uid, kept, weights))
-    full._copyValues(short)
-    short._transfer_params_to_java()
-    return PipelineModel([*model.stages[:-1], short])
-
-
-def drop_work_columns(df: DataFrame) -> DataFrame:
-    return df.drop("_features", *[c for c in df.columns if c.startswith(_IN)])
-
-
 def holdout_flag(df: DataFrame, fraction: float, seed: int, key: str = "trip_id") -> F.Column:
     """A seeded, layout-independent holdout of about ``fraction`` of the rows."""
     buckets = 1000
@@ -142,71 +81,50 @@ def best_round(losses: list[float], patience: int) -> int | None:
 
 @dataclass
 class FitResult:
-    model: PipelineModel
+    model: BoostedTrees
     rounds: int
     seconds: float
     params: BoostParams
     losses: list
 
 
-def fit_early_stopped(train: DataFrame, p: BoostParams, valid: DataFrame | None = None,
-                      first_chunk: int | None = None) -> FitResult:
-    """Fit up to ``max_rounds`` and keep the rounds chosen by early stopping.
+def fit_early_stopped(train: DataFrame, p: BoostParams, valid: DataFrame | None = None) -> FitResult:
+    """Boost until early stopping has settled the number of rounds to keep.
 
     Without ``valid``, a seeded holdout of the training rows measures the
     squared loss and training stops after ``patience`` rounds without gain
     (all rounds up to there are kept).  With ``valid``, the round of lowest
-    validation loss (``stop_metric``) is kept.  Per-round losses come from
-    one distributed pass (``evaluateEachIteration``).
-
-    Spark cannot resume boosting. The first fit has ``first_chunk`` rounds (by
-    default 10 / learning rate, as smaller steps need more of them), and only
-    when these do not settle the stopping round is one of twice as many made.
-    The model keeps the first trees of the last fit; none is fitted again.
-    """
+    validation loss (``stop_metric``) is kept."""
     t0 = time.time()
-    data = train.select("trip_id", TARGET, *FEATURES)
+    rows = train.select("trip_id", TARGET, *FEATURES)
     if valid is None:
-        flag = holdout_flag(data, p.holdout_fraction, p.seed)
-        fit_rows, check_rows = data.where(~flag), data.where(flag)
-        metric, choose = "squared", stop_round
+        flag = holdout_flag(rows, p.holdout_fraction, p.seed)
+        rows, check, metric, choose = rows.where(~flag), rows.where(flag), "squared", stop_round
     else:
-        fit_rows, check_rows = data, valid.select("trip_id", TARGET, *FEATURES)
-        metric, choose = p.stop_metric, best_round
-    spread = max(fit_rows.rdd.getNumPartitions(), fit_rows.sparkSession.sparkContext.defaultParallelism)
-    fit_rows = fit_rows.repartition(spread, "trip_id").sortWithinPartitions("trip_id").persist()  # splits depend on row order
-    check_rows = check_rows.persist()
-    size = min(p.max_rounds, max(first_chunk or math.ceil(10 / p.learning_rate), 2 * p.patience))
-    while True:
-        model = _pipeline(p, size).fit(fit_rows)
-        prepared = model.stages[1].transform(model.stages[0].transform(check_rows))
-        losses = list(trees(model).evaluateEachIteration(prepared, metric))
-        rounds = choose(losses, p.patience)
-        if rounds is None and size >= p.max_rounds:
-            rounds = size
-        if rounds is not None:
-            break
-        size = min(p.max_rounds, size * 2)
-    if rounds < size:
-        model = first_rounds(model, rounds)
-    fit_rows.unpersist()
-    check_rows.unpersist()
-    return FitResult(model, rounds, time.time() - t0, p, losses)
-
-
-def predict(model: PipelineModel, df: DataFrame, out: str = "prediction") -> DataFrame:
-    """Append the model's prediction as ``out``; helper columns are dropped."""
-    scored = drop_work_columns(model.transform(df))
-    return scored.withColumnRenamed("prediction", out) if out != "prediction" else scored
-
-
-def learning_curve(model: PipelineModel, df: DataFrame, metric: str = "absolute") -> list[float]:
-    """Error on ``df`` after each boosting round (unclipped), one distributed pass."""
-    prepared = model.stages[1].transform(model.stages[0].transform(df))
-    return list(trees(model).evaluateEachIteration(prepared, metric))
-
-
-def permuted_importance(model: PipelineModel, rows: DataFrame, repeats: int = 3, seed: int = 42,
+        check, metric, choose = valid.select("trip_id", TARGET, *FEATURES), p.stop_metric, best_round
+    model, losses = fit(rows, check, FEATURES, TARGET, "trip_id", p.learning_rate, p.max_rounds, p.max_leaves, p.min_rows_per_leaf,
+                        p.l2, p.max_bins, p.seed, p.subsample, p.feature_fraction, metric, partial(choose, patience=p.patience))
+    return FitResult(model, len(model.trees), time.time() - t0, p, losses)
+
+
+def predict(model: BoostedTrees, df: DataFrame, out: str = "prediction") -> DataFrame:
+    """Append the model's prediction as ``out``."""
+    return df.withColumn(out, model.column())
+
+
+def learning_curve(model: BoostedTrees, df: DataFrame, metric: str = "absolute") -> list[float]:
+    """Error on ``df`` after each boosting round (unclipped), in one pass."""
+    def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            away = [np.abs(rows[TARGET].to_numpy() - guess) for guess in model.rounds(model.matrix(rows))]
+            yield pd.DataFrame({"round": range(len(away)), "n": len(rows),
+                                "error": [(x if metric == "absolute" else x * x).sum() for x in away]})
+
+    per_round = df.select(TARGET, *model.features).mapInPandas(errors, "round int, n long, error double").groupBy("round")
+    return [r.error for r in per_round.agg((F.sum("error") / F.sum("n")).alias("error")).orderBy("round").collect()]
+
+
+def permuted_importance(model: BoostedTrees, rows: DataFrame, repeats: int = 3, seed: int = 42,
                         bucket_rows: int = 1000) -> DataFrame:
     """Mean rise of the model's error (MAE, floored at 0) over ``repeats``
     seeded permutations of one feature's values among all ``rows``.

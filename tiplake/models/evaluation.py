@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiplake.functions.columns import clip_strict, round_dp
 from tiplake.models.boosting import predict
+from tiplake.models.trees import BoostedTrees
 from tiplake.operators.metrics import metric_columns, rate_rule
 from tiplake.schemas import FEATURES, TARGET
 
 
-def batch_score(model: PipelineModel, df: DataFrame, key: str = "trip_id", dp: int = 4) -> DataFrame:
+def batch_score(model: BoostedTrees, df: DataFrame, key: str = "trip_id", dp: int = 4) -> DataFrame:
     """Score a whole table: the label is renamed away before the model runs,
     predictions are floored at 0 (a missing prediction fails the job)."""
     inputs = df.select(key, F.col(TARGET).alias("actual"), *FEATURES)
@@ -22,7 +22,7 @@ def batch_score(model: PipelineModel, df: DataFrame, key: str = "trip_id", dp: i
     return scored.select(key, "actual", round_dp(clip_strict("_p"), dp).alias("predicted"))
 
 
-def scorecard_metrics(model: PipelineModel, valid: DataFrame, train_mean: float, fallback: float) -> dict:
+def scorecard_metrics(model: BoostedTrees, valid: DataFrame, train_mean: float, fallback: float) -> dict:
     """Model (floored at 0), mean baseline and rate rule on ``valid``, in one pass."""
     scored = predict(model, valid.select(TARGET, "zone_tip_rate", *[c for c in FEATURES if c != "zone_tip_rate"]), "_p")
     scored = scored.select(F.col(TARGET).alias("actual"), clip_strict("_p").alias("model"),
@@ -34,7 +34,7 @@ def scorecard_metrics(model: PipelineModel, valid: DataFrame, train_mean: float,
     return row.asDict()
 
 
-def holdout_report(model: PipelineModel, test: DataFrame, fallback: float = 0.2) -> dict:
+def holdout_report(model: BoostedTrees, test: DataFrame, fallback: float = 0.2) -> dict:
     """Metrics of the floored model and of the rate rule on a test slice."""
     scored = predict(model, test.select(TARGET, *FEATURES), "_p")
     scored = scored.select(F.col(TARGET).alias("actual"), clip_strict("_p").alias("model"),

@@ -7,7 +7,6 @@ import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from tiplake.functions.columns import clip_strict
 from tiplake.models import boosting as gb
 from tiplake.models.evaluation import batch_score, holdout_report, scorecard_metrics, to_json
 from tiplake.models.serving import score_parsed_requests
+from tiplake.models.trees import BoostedTrees
 from tiplake.operators import features as feat
 from tiplake.operators.metrics import band_report, gate, regression_metrics
 from tiplake.operators.sampling import sample_exact
@@ -40,10 +40,10 @@ def train_and_record(spark: SparkSession, train: DataFrame, valid: DataFrame, pa
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("mean"),
                       F.avg(F.try_divide(TARGET, "fare_amount")).alias("rate")).first()
     fit = gb.fit_early_stopped(train, params)
-    fit.model.write().save(model_path + "/model")
+    fit.model.save(spark, model_path + "/model")
     m = scorecard_metrics(fit.model, valid, stats["mean"], stats["rate"])
     card = {
-        "model": "pyspark.ml.regression.GBTRegressor",
+        "model": "boosted regression trees",
         "trained_at_utc": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "train_rows": stats["n"], "valid_rows": m["rows"], "features": FEATURES, "target": TARGET,
         "params": params.as_dict(), "rounds": fit.rounds, "train_seconds": round(fit.seconds, 1),
@@ -84,7 +84,7 @@ def tip_model(spark: SparkSession, source_dir: str, setting: str = "default", re
         train_and_record(spark, train, valid, gb.NAMED_SETTINGS[setting], path)
     else:
         path = f"{base}/{done[-1]}"
-    return PipelineModel.load(path + "/model"), json.loads(fs.read_text(spark, path + "/scorecard.json"))
+    return BoostedTrees.load(spark, path + "/model"), json.loads(fs.read_text(spark, path + "/scorecard.json"))
 
 
 def train_tip_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def train_tip_model_validated(spark: SparkSession, source_dir: str) -> DataFrame
                        feature_fraction=0.8, stop_metric="absolute")
     fit = gb.fit_early_stopped(train, p, valid=valid)
     path = run_path(spark, source_dir, "models", "tip_validated")
-    fit.model.write().save(path + "/model")
+    fit.model.save(spark, path + "/model")
     mean = train.agg(F.avg(TARGET)).first()[0]
     m = scorecard_metrics(fit.model, valid, mean, 0.2)
     card = {"rounds": fit.rounds, "valid_rows": m["rows"], "params": p.as_dict(), "seconds": round(fit.seconds, 1),
@@ -226,8 +226,8 @@ def model_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predictions of the model in memory and of the same model saved and loaded again."""
     model, _ = tip_model(spark, source_dir)
     path = run_path(spark, source_dir, "models", "round_trip")
-    model.write().save(path)
-    reloaded = PipelineModel.load(path)
+    model.save(spark, path)
+    reloaded = BoostedTrees.load(spark, path)
     _, valid = _splits(spark, source_dir)
     before = gb.predict(model, valid.select("trip_id", *FEATURES), "before")
     both = gb.predict(reloaded, before, "after")
@@ -321,7 +321,7 @@ def train_evaluate_promote(spark: SparkSession, source_dir: str, max_mae: float
     train = slices.where(F.col("slice") == "train")
     validation = slices.where(F.col("slice") == "validation")
     card = train_and_record(spark, train, validation, gb.NAMED_SETTINGS["deep"], root + "/model")
-    model = PipelineModel.load(root + "/model/model")
+    model = BoostedTrees.load(spark, root + "/model/model")
     rep = holdout_report(model, slices.where(F.col("slice") == "test"), 0.2)
     passed = gate(rep["model_mae"], max_mae)
     fs.write_text(spark, root + "/evaluation.json", to_json({
@@ -333,7 +333,7 @@ def train_evaluate_promote(spark: SparkSession, source_dir: str, max_mae: float
         log.warning(gate_message(rep["model_mae"], max_mae))
     if passed:
         approved = root + "/approved"
-        model.write().save(approved + "/model")
+        model.save(spark, approved + "/model")
         fs.write_text(spark, approved + "/approved.json", to_json({
             "pipeline_execution": execution,
             "approved_at_utc": datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),

@@ -41,6 +41,7 @@ def build_session(master: str | None = None, app: str = "tiplake",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.python.unix.domain.socket.enabled": "true",  # saves each Python task a network round trip
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
