@@ -36,7 +36,8 @@ def test_gate_history_of_odd_records(spark):
     report = '{"regression": {"mae": %s, "rmse": 2}}'
     runs = {"a": ("{}", report % "1.3", 1.3, 1.3, True), "b": ('{"MaxTestMAE": "1.2"}', report % "1.25", 1.25, 1.2, False),
             "c": ('{"MaxTestMAE": 2}', None, None, 2.0, None), "d": ('{"MaxTestMAE": "2x"}', report % '"1.1"', None, 1.3, None),
-            "e": ('{"maxtestmae": 9}', '{"regression": {"mae": 1', None, 1.3, None), "f": ("{}", '{"rows": 5}', None, 1.3, None)}
+            "e": ('{"maxtestmae": 9}', '{"regression": {"mae": 1', None, 1.3, None), "f": ("{}", '{"rows": 5}', None, 1.3, None),
+            "g": ("{}", report % "1.1" + " tail", None, 1.3, None), "h": ("{}", report % "1.1" + ", {}", None, 1.3, None)}
     rows = [(k, at, p, e) for k, (p, e, *_) in runs.items()]
     table = spark.createDataFrame(rows + rows[:2], "execution_id string, started_at timestamp_ntz, parameters string, evaluation string")
     assert sorted(tuple(r) for r in gate_history(table).collect()) == [(k, at, *v[2:]) for k, v in runs.items()]

@@ -82,7 +82,10 @@ def gate_history(promotions: DataFrame, default_bar: float = 1.30) -> DataFrame:
     """Per promotion run: its test MAE, the bar it had to meet and whether it
     passed; NULL when the run ended before its evaluation."""
     def number(text: str, path: str, or_text: bool) -> F.Column:
-        found = F.try_variant_get(F.try_parse_json(text), path, "variant")
+        # In brackets, text after the object makes it unreadable or a second element.
+        listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+        alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+        found = F.when(alone, F.try_variant_get(listed, path.replace("$", "$[0]", 1), "variant"))
         kind = F.schema_of_variant(found)
         return (F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(found, "$", "double"))
                 .when((kind == "STRING") & F.lit(or_text), number_in(F.try_variant_get(found, "$", "string"))))

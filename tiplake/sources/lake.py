@@ -58,39 +58,6 @@ def compare_formats(df: DataFrame, csv_path: str, parquet_path: str) -> DataFram
             .withColumn("ratio", F.col("csv_bytes") / F.col("parquet_bytes")))
 
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_NUM_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_TS_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-
-
-def infer_text_types(fields: DataFrame, names: list[str]) -> DataFrame:
-    """Infer a type per text column in one pass, as a crawler does: integer
-    when every non-empty value is integral, else double when numeric, else
-    timestamp, else boolean, else string; (column, inferred_type) rows."""
-    aggs = []
-    for c in names:
-        v = F.nullif(F.trim(F.col(c)), F.lit(""))
-        aggs += [
-            F.count(v).alias(f"{c}__n"),
-            F.count_if(v.isNotNull() & ~v.rlike(_INT_TEXT)).alias(f"{c}__nonint"),
-            F.count_if(v.isNotNull() & ~v.rlike(_NUM_TEXT)).alias(f"{c}__nonnum"),
-            F.count_if(v.isNotNull() & ~v.rlike(_TS_TEXT)).alias(f"{c}__nonts"),
-            F.count_if(v.isNotNull() & ~F.lower(v).isin("true", "false")).alias(f"{c}__nonbool"),
-        ]
-    wide = fields.agg(*aggs)
-
-    def kind(c):
-        return (F.when(F.col(f"{c}__n") == 0, "string")
-                .when(F.col(f"{c}__nonint") == 0, "bigint")
-                .when(F.col(f"{c}__nonnum") == 0, "double")
-                .when(F.col(f"{c}__nonts") == 0, "timestamp_ntz")
-                .when(F.col(f"{c}__nonbool") == 0, "boolean")
-                .otherwise("string"))
-    rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column"), kind(c).alias("inferred_type"))
-                     for i, c in enumerate(names)])
-    return wide.select(F.inline(rows))
-
-
 def parquet_types(spark: SparkSession, path: str) -> DataFrame:
     """Column names and types stored in Parquet files (from their footers)."""
     schema = spark.read.parquet(path).schema
@@ -98,15 +65,12 @@ def parquet_types(spark: SparkSession, path: str) -> DataFrame:
                                  "position int, column string, inferred_type string")
 
 
-def compare_declared(inferred: DataFrame, declared: T.StructType, source: str, by_position: bool) -> DataFrame:
-    """Join inferred types to the declared ones, by position (CSV) or by
-    name ignoring case (Parquet)."""
+def compare_declared(inferred: DataFrame, declared: T.StructType, source: str) -> DataFrame:
+    """Join inferred types to the declared ones by name, ignoring case."""
     spark = inferred.sparkSession
     decl = spark.createDataFrame([(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(declared.fields)],
                                  "d_position int, declared_column string, declared_type string")
-    cond = (F.col("position") == F.col("d_position")) if by_position else \
-        (F.lower(F.col("column")) == F.lower(F.col("declared_column")))
-    return (inferred.join(decl, cond, "full")
+    return (inferred.join(decl, F.lower("column") == F.lower("declared_column"), "full")
             .select(F.lit(source).alias("source"), F.coalesce("position", "d_position").alias("position"),
                     "column", "inferred_type", "declared_column", "declared_type",
                     F.coalesce(F.col("inferred_type") == F.col("declared_type"), F.lit(False)).alias("matches")))
