@@ -62,21 +62,55 @@ def test_a_csv_copy_is_whole_or_an_error(spark, scratch):
         parquet_to_csv(rows, f"{scratch}/half")
 
 
+def _training_jobs(spark, folder: str, artifact: str, other: str = "nowhere://other") -> str:
+    """Two made-up runs; the second is the better one and has its model at ``artifact``."""
+    rows = [(f"tips-gbm-{i}", datetime(2024, 3, i), "Completed", "{}", [("validation:mae", mae)], 60, path)
+            for i, mae, path in ((1, 1.5, other), (2, 1.2, artifact))]
+    spark.createDataFrame(rows, "job_name string, created_at timestamp_ntz, status string, hyperparameters string, final_metrics "
+                          "array<struct<metric_name string, value double>>, billable_seconds long, artifact string"
+                          ).write.parquet(f"{folder}/training_jobs.parquet")
+    return folder
+
+
+def _candidate(out: str) -> tuple[str, str]:
+    with open(f"{out}/models/candidate/model.tar.gz") as copy, open(f"{out}/models/candidate/candidate.json") as record:
+        return copy.read(), json.load(record)["artifact"].rsplit("/", 1)[1]
+
+
+def _model(path: str) -> str:
+    with open(path, "w") as model:
+        model.write(os.path.basename(path))
+    return path
+
+
 def test_only_a_model_that_can_be_copied_is_promoted(spark, scratch):
     """The better run's model is out of reach at first: nothing is written."""
-    def jobs(folder: str, artifact: str) -> str:
-        rows = [(f"tips-gbm-{i}", datetime(2024, 3, i), "Completed", "{}", [("validation:mae", mae)], 60, path)
-                for i, mae, path in ((1, 1.5, f"{scratch}/other"), (2, 1.2, artifact))]
-        spark.createDataFrame(rows, "job_name string, created_at timestamp_ntz, status string, hyperparameters string, final_metrics "
-                              "array<struct<metric_name string, value double>>, billable_seconds long, artifact string"
-                              ).write.parquet(f"{folder}/training_jobs.parquet")
-        return folder
-
     out = f"{scratch}/lake"
-    lost = ops.promote_best_run(spark, jobs(f"{scratch}/a", "nowhere://models/model.tar.gz"), out).first()
+    lost = ops.promote_best_run(spark, _training_jobs(spark, f"{scratch}/a", "nowhere://models/model.tar.gz"), out).first()
     assert lost.job_name == "tips-gbm-2" and not os.path.exists(out)
-    with open(f"{scratch}/model.tar.gz", "w") as model:
-        model.write("trees")
-    kept = ops.promote_best_run(spark, jobs(f"{scratch}/b", f"{scratch}/model.tar.gz"), out).first()
-    with open(kept.candidate_path) as copy, open(f"{out}/models/candidate/candidate.json") as record:
-        assert copy.read() == "trees" and json.load(record)["job_name"] == "tips-gbm-2"
+    kept = ops.promote_best_run(spark, _training_jobs(spark, f"{scratch}/b", _model(f"{scratch}/first")), out).first()
+    assert kept.job_name == "tips-gbm-2" and kept.candidate_path == f"{out}/models/candidate/model.tar.gz"
+    assert _candidate(out) == ("first", "first")
+
+
+@pytest.mark.parametrize("step", ["write_text", "swap_in", "second rename"])
+def test_a_stop_during_promotion_keeps_the_old_pair(spark, scratch, monkeypatch, step):
+    """The job stops between model and record, before the swap, or within it."""
+    out = f"{scratch}/lake"
+    ops.promote_best_run(spark, _training_jobs(spark, f"{scratch}/a", _model(f"{scratch}/first")), out)
+    second = _training_jobs(spark, f"{scratch}/b", _model(f"{scratch}/second"))
+    real = fs.rename
+
+    def stop(*args):
+        if step != "second rename" or ".ready-" in args[1]:
+            raise KeyboardInterrupt("stopped for the test")
+        return real(*args)
+
+    monkeypatch.setattr(fs, "rename" if step == "second rename" else step, stop)
+    with pytest.raises(KeyboardInterrupt):
+        ops.promote_best_run(spark, second, out)
+    monkeypatch.undo()
+    fs.restore(spark, f"{out}/models/candidate")
+    assert _candidate(out) == ("first", "first")
+    ops.promote_best_run(spark, second, out)
+    assert _candidate(out) == ("second", "second")

@@ -121,6 +121,16 @@ def test_time_range_adds_the_partition_predicate(spark):
     assert trip_ops.months_spanned("2023-12-31 00:00:00", "2024-02-01 00:00:01") == [(2023, 12), (2024, 1), (2024, 2)]
 
 
+def test_a_zone_is_read_from_its_bucket(spark):
+    table = stages.partitioned_table(spark, data_dir("sf0.01"))
+    zone = table.where("pulocationid = 161").select("trip_id")
+    bucket = zone.select(F.regexp_extract("_metadata.file_name", r"_(\d{5})\.", 1)).first()[0]
+    zone.collect()
+    scan = zone._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    read = scan.metrics().apply("numOutputRows").value()
+    assert read == table.where(F.col("_metadata.file_name").contains(f"_{bucket}.")).count() < table.count()
+
+
 def test_gate_message_names_both_numbers():
     from tiplake.plans.models import gate_message
     assert gate_message(1.9582, 1.30) == "quality gate fails: test MAE 1.9582 against the bar 1.3000"

@@ -4,6 +4,7 @@ Spark can read (local disk, HDFS, object stores)."""
 from __future__ import annotations
 
 import re
+import time
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -105,6 +106,24 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(spath, dpath))
 
 
+def swap_in(spark: SparkSession, ready: str, folder: str) -> None:
+    """Put the finished folder ``ready`` in the place of ``folder``. What was there
+    stays beside it as ``<folder>.until-<time>``. A stop between the two renames
+    leaves the place empty; ``restore`` then brings the former folder back."""
+    if exists(spark, folder):
+        rename(spark, folder, f"{folder}.until-{time.time_ns():020d}")
+    if not rename(spark, ready, folder):
+        raise FileExistsError(f"{folder} was replaced by another job at the same time")
+
+
+def restore(spark: SparkSession, folder: str) -> None:
+    """Bring the last former folder back to an empty place (see ``swap_in``)."""
+    parent, name = folder.rsplit("/", 1)
+    former = [x for x in list_dirs(spark, parent) if x.startswith(f"{name}.until-")]
+    if former and not exists(spark, folder):
+        rename(spark, f"{parent}/{former[-1]}", folder)
+
+
 class Entry(NamedTuple):
     """A file or folder: its path, kind, bytes and time of change."""
     path: str

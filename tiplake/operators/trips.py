@@ -256,3 +256,8 @@ FROM ({CLEAN_TRIPS_SQL}) c
 WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2024-02-01'
 GROUP BY payment_type ORDER BY trips DESC, payment_type ASC NULLS LAST
 """
+
+ZONE_DAYS_SQL = f"""
+SELECT CAST(tpep_pickup_datetime AS DATE) AS day, count(*) AS trips, sum(total_amount) AS revenue, avg(tip_amount) AS avg_tip
+FROM ({CLEAN_TRIPS_SQL}) c WHERE pulocationid = 161 GROUP BY 1 ORDER BY 1
+"""

@@ -4,6 +4,7 @@ the storage inventory, cost lines and resource tags."""
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,19 +79,24 @@ def gate_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def promote_best_run(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Copy the best run's model to the candidate location and write its record
-    beside it. When the model cannot be reached, the candidate and its record
-    stay as they were, so that a record never describes another model."""
-    root = (root or lake_path(spark, source_dir)).rstrip("/")
-    candidate = f"{root}/models/candidate/model.tar.gz"
+    """Make the best run's model the candidate, with a record of the run beside it.
+
+    Both are written to a new folder, which then takes the place of the
+    candidate's. So a record never describes another model, also when the job
+    stops halfway. When the model cannot be reached, the candidate stays."""
+    folder = f"{(root or lake_path(spark, source_dir)).rstrip('/')}/models/candidate"
+    fs.restore(spark, folder)
     best = (run_leaderboard(spark, source_dir).where(F.col("rank") == 1)
-            .select("job_name", "valid_mae", "baseline_mae", "artifact", F.lit(candidate).alias("candidate_path")))
+            .select("job_name", "valid_mae", "baseline_mae", "artifact", F.lit(f"{folder}/model.tar.gz").alias("candidate_path")))
     for run in best.collect():
         if not run.artifact or not fs.reachable(spark, run.artifact):
             log.error("no model of %s at %s: nothing is promoted", run.job_name, run.artifact)
             continue
-        fs.copy(spark, run.artifact, candidate, overwrite=True)
-        fs.write_text(spark, f"{root}/models/candidate/candidate.json", to_json(run.asDict()))
+        ready = f"{folder}.ready-{uuid.uuid4().hex}"
+        fs.mkdirs(spark, ready)
+        fs.copy(spark, run.artifact, f"{ready}/model.tar.gz")
+        fs.write_text(spark, f"{ready}/candidate.json", to_json(run.asDict()))
+        fs.swap_in(spark, ready, folder)
     return best
 
 

@@ -79,6 +79,14 @@ def tips_by_payment_time_range(spark: SparkSession, source_dir: str,
     return ops.tips_by_payment(ops.time_range_pruned(part, start, end).select("payment_type", "tip_amount"))
 
 
+def zone_days(spark: SparkSession, source_dir: str, zone: int = 161) -> DataFrame:
+    """Per day, the clean trips that one pickup zone had, their revenue and mean
+    tip. The table is bucketed by zone, so only the zone's bucket is read."""
+    trips = stages.partitioned_table(spark, source_dir).where(F.col("pulocationid") == zone)
+    return (trips.groupBy(F.to_date("tpep_pickup_datetime").alias("day"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"), F.avg("tip_amount").alias("avg_tip")).orderBy("day"))
+
+
 def rejected_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the trips that cleaning drops to a quarantine table and report why.
     Fails unless kept and rejected trips add up to the raw trips."""
