@@ -10,7 +10,7 @@ import pytest
 
 from tiplake.llm.packing import cut, pack, tokenizer
 from tiplake.llm.queries import ranks_path
-from tiplake.llm.sharding import minimax_cuts, shard_by_bytes
+from tiplake.llm.sharding import even_cuts, minimax_cuts, shard_by_bytes
 
 
 def shards_needed(sizes, capacity):
@@ -33,6 +33,24 @@ def test_cuts_give_the_smallest_largest_shard(spark, seed, pieces):
     assert max(sum(sizes[a:b]) for a, b in zip(ends, ends[1:])) == best
 
 
+@pytest.mark.parametrize("hot", [{0: 4000}, {150: 4000}, {299: 4000}, {40: 4000, 200: 2500}, {150: 9000, 151: 9000}])
+def test_large_groups_leave_no_shard_empty(spark, hot):
+    rng = random.Random(6)
+    sizes = [hot.get(i, rng.randrange(1, 60)) for i in range(300)]
+    groups = spark.createDataFrame(list(enumerate(sizes, 1)), "position long, size long").coalesce(1).cache()
+    ends = [0, *(c - 1 for c in even_cuts(groups, 8)), len(sizes)]
+    shards = [sum(sizes[a:b]) for a, b in zip(ends, ends[1:])]
+    assert ends == sorted(ends) and len(shards) == 8 and sum(shards) == sum(sizes)
+    others = sorted(shards)[:8 - len(hot)]
+    assert max(shards) == max(sizes) and max(others) < 2 * min(others)
+
+
+def test_fewer_groups_than_shards(spark):
+    groups = spark.createDataFrame([(1, 5), (2, 90), (3, 7)], "position long, size long")
+    ends = [0, *(c - 1 for c in even_cuts(groups, 8)), 3]
+    assert ends == sorted(ends) and len(ends) == 9 and max(b - a for a, b in zip(ends, ends[1:])) == 1
+
+
 def test_shards_keep_equal_texts_together(spark):
     rng = random.Random(0)
     rows = [(i, "".join(rng.choices("abé ", k=rng.randrange(300)))) for i in range(400)]
@@ -62,7 +80,7 @@ def test_pieces_cover_a_document_and_leave_little_empty():
 def test_ranks_give_the_ids_of_the_tokenizer_file():
     from tokenizers import Tokenizer
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    for text in ("Hello  world,\n\n it's 12345 o'clock", "été   à l'école ß", "<|endoftext|> x", "one<|endoftext|><|endoftext|>\n two <|endoftext|>", "<|endoftext", " ", "", "日本語 😀\t\tx  "):
+    for text in ("Hello  world,\n\n it's 12345 o'clock", "été   à l'école ß", "<|endoftext|> x", "one<|endoftext|><|endoftext|>\n two <|endoftext|>", "<|endoftext", " ", "", "a" + " " * 1_000_000 + "b\n" * 3, "日本語 😀\t\tx  "):
         assert tokenizer(ranks_path())(text) == plain.encode(text, add_special_tokens=False).ids
 
 

@@ -10,6 +10,12 @@ from tiplake.llm.words import word_codes
 WORDS = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("n", "r", "lo", "mi")]
 
 
+def test_only_letters_have_a_language():
+    for text in ("½ ²", "①②", "12 !?", "\u0301", "", None):
+        assert language.trigram_counts(text) is None
+    assert language.trigram_counts("हिन्दी").sum() == 6  # marks do not cut the word
+
+
 def prose(rng, words, vocabulary=WORDS):
     return " ".join(rng.choices(vocabulary, k=words))
 

@@ -10,12 +10,12 @@ trigrams, so short and repetitive texts may lie farther away.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -23,7 +23,8 @@ from pyspark.sql.functions import pandas_udf
 UNKNOWN = "und"
 _BITS = 13
 BUCKETS = 1 << _BITS
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")  # marks belong to the letter before them
+_LETTER = regex.compile(r"\p{L}")
 _CHUNK = 1 << 20
 _ROWS = 256
 #: Different trigrams from which on a centroid's reach holds, up to the next number.
@@ -34,7 +35,7 @@ def trigram_counts(text: str | None, most: int | None = None) -> np.ndarray | No
     """Bucket counts of all letter trigrams, with word ends, or of those in the
     first ``most`` letters and spaces; None without letters."""
     line = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()[:most]
-    if not line:
+    if not _LETTER.search(line):
         return None
     codes, counts = np.frombuffer(f" {line} ".encode("utf-32-le"), "<u4"), np.zeros(BUCKETS, np.int64)
     for at in range(0, len(codes) - 2, _CHUNK):

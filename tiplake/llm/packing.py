@@ -14,7 +14,7 @@ import base64
 import json
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +33,27 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 def tokenizer(path: str):
     """Function from a text to its ids, for a file of byte-level BPE ranks.
     Tokens that the tokenizer file of the same name adds, such as
-    ``<|endoftext|>``, have their own ids wherever a text contains them."""
+    ``<|endoftext|>``, have their own ids wherever a text contains them.
+
+    A text that the fast encoder gives up on, such as one with a million spaces
+    in a row, is encoded by the tokenizer file itself, which takes longer."""
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(path.removesuffix(".tiktoken") + ".json", encoding="utf-8") as file:
+    named = path.removesuffix(".tiktoken") + ".json"
+    with open(named, encoding="utf-8") as file:
         added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    return partial(tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added).encode, allowed_special="all")
+    fast = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    slow = cache(partial(Tokenizer.from_file, named))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # too long a run of one kind for its regular expression
+            return slow().encode(text, add_special_tokens=False).ids
+    return encode
 
 
 def cut(tokens: int, capacity: int, slack: int) -> list[tuple[int, int]]:
