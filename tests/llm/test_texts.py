@@ -120,6 +120,23 @@ def test_edited_copies_are_found_and_others_left(spark):
     assert leaks.leaks(docs, bench.where("item_id < 0")).count() == 0
 
 
+def test_search_finds_all_that_alignment_accepts(spark):
+    """Every document is aligned with every item, at every kind of edit and up to the limit."""
+    rng = random.Random(12)
+    few = WORDS[:40]  # so that pairs of words are common
+    items = [(i, prose(rng, rng.randrange(8, 45), few)) for i in range(12)]
+    docs = [(0, " ".join(w + " more" * (k % 2) for k, w in enumerate(items[0][1].split())))]
+    for i in range(1, 260):
+        copy, kinds = rng.choice(items)[1].split(), rng.choice([(2,), (0,), (1,), (0, 1, 2)])
+        for _ in range(rng.randrange(0, int(len(copy) * (0.9 if kinds == (2,) else 0.35)) + 1)):
+            at, kind = rng.randrange(len(copy)), rng.choice(kinds)
+            copy[at:at + (kind != 2)] = [] if kind == 1 else [rng.choice(few)]
+        docs.append((i, " ".join([prose(rng, rng.randrange(60), few), *copy, prose(rng, rng.randrange(60), few)])))
+    want = {(d, i) for d, text in docs for i, item in items if leaks.align(word_codes(item), word_codes(text))[0] >= 0.8}
+    found = leaks.leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) > 100
+
+
 def test_licences_of_a_tree(spark):
     text = "def f():\n    return 1\n"
     files = [("a/LICENSE", "Released under the MIT License."), ("a/x.py", text), ("a/b/x.py", text), ("a/b/COPYING.txt", None),

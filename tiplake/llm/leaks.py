@@ -1,10 +1,10 @@
 """Copies of benchmark items in training texts.
 
-Runs of ``n`` words lead from a text to the items it may copy. An item with at
-most a given share of words edited still has a known number of its runs left
-in the copy, so looking only for its rarest runs, by their frequency in the
-corpus, misses none. Where enough runs of an item lie close together,
-Smith-Waterman alignment of the words scores the copy.
+Pairs of neighbouring words lead from a text to the items it may copy. In the
+text another word may stand between them. Whatever edits the alignment allows,
+a copy still has a known number of its item's pairs, so looking only for the
+rarest ones, by their frequency in the corpus, misses none. Where enough pairs
+of an item lie close together, Smith-Waterman alignment of the words scores the copy.
 """
 
 from __future__ import annotations
@@ -28,13 +28,17 @@ _ARROW = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarit
 _SIEVE = (1 << 22) - 1
 
 
-def run_codes(words: np.ndarray, n: int) -> np.ndarray:
-    """A code for each run of ``n`` words."""
-    codes = np.zeros(max(0, len(words) - n + 1), np.uint64)
-    for i in range(n if len(codes) else 0):
-        codes = (codes ^ words[i:i + len(codes)]) * np.uint64(0x9E3779B97F4A7C15)
-        codes ^= codes >> np.uint64(29)
-    return codes
+def pair_codes(words: np.ndarray, apart: int = 1) -> np.ndarray:
+    """A code for each pair of words that stand ``apart`` places from each other."""
+    codes = (words[:-apart] * np.uint64(0x9E3779B97F4A7C15) ^ words[apart:]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return codes ^ codes >> np.uint64(29)
+
+
+def near_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all neighbouring pairs and of those with a word between them,
+    and the place of each."""
+    next_to, over = pair_codes(words), pair_codes(words, 2)
+    return np.concatenate([next_to, over]), np.concatenate([np.arange(len(next_to)), np.arange(len(over))])
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
@@ -62,103 +66,110 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
 
 @dataclass(frozen=True)
 class Items:
-    """A block of items and the runs that lead to them."""
+    """A block of items and the pairs that lead to them."""
     ids: list
     words: list[np.ndarray]
-    runs: np.ndarray  #: sorted codes of all runs
+    pairs: np.ndarray  #: sorted codes of all pairs
     item: np.ndarray  #: the item of each
     at: np.ndarray  #: its position there
-    edits: list[int]  #: words of each item that may be edited
-    n: int
+    similarity: float
 
     def sieve(self) -> np.ndarray:
         sieve = np.zeros(_SIEVE + 1, bool)
-        sieve[(self.runs & np.uint64(_SIEVE)).astype(np.int64)] = True
+        sieve[(self.pairs & np.uint64(_SIEVE)).astype(np.int64)] = True
         return sieve
 
+    def edits(self, item: int) -> tuple[int, int]:
+        """The most words of an item that a copy may lack, and the most that it
+        may have besides: the first cost 3 each, the others 1."""
+        loss = 3 * (1 - self.similarity) * len(self.words[item]) + 1e-9
+        return int(loss / 3), int(loss)
+
     def needed(self, item: int) -> int:
-        """Runs of an item that any copy with the allowed edits still has."""
-        return max(1, len(self.words[item]) - self.n + 1 - self.n * self.edits[item])
+        """Pairs of an item that any copy still has. A lacking word breaks two
+        pairs; two surplus words break one."""
+        lacking, surplus = self.edits(item)
+        return max(1, len(self.words[item]) - 1 - 2 * lacking - (surplus - 3 * lacking) // 2)
 
     def rarest(self, frequency: pd.DataFrame) -> "Items":
-        """The runs of which any such copy has at least one, given the corpus
-        frequency ``(run, n)`` of all runs found there."""
-        known = frequency.sort_values("run")
-        runs, times, own = known["run"].to_numpy(np.int64), known["n"].to_numpy(np.int64), self.runs.view(np.int64)
-        at = np.searchsorted(runs, own)
-        seen = np.where(np.append(runs, 0)[at] == own, np.append(times, 0)[at], 0)
+        """The pairs of which any copy has at least one, given the corpus
+        frequency ``(pair, n)`` of all pairs found there."""
+        known = frequency.sort_values("pair")
+        pairs, times, own = known["pair"].to_numpy(np.int64), known["n"].to_numpy(np.int64), self.pairs.view(np.int64)
+        at = np.searchsorted(pairs, own)
+        seen = np.where(np.append(pairs, 0)[at] == own, np.append(times, 0)[at], 0)
         order = np.lexsort((self.at, seen, self.item))
         rank = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
-        most = np.array([len(w) - self.n + 2 - self.needed(i) for i, w in enumerate(self.words)])
+        most = np.array([len(w) - self.needed(i) for i, w in enumerate(self.words)])
         kept = np.zeros(len(order), bool)
         kept[order] = rank < most[self.item[order]]
-        return Items(self.ids, self.words, self.runs[kept], self.item[kept], self.at[kept], self.edits, self.n)
+        return Items(self.ids, self.words, self.pairs[kept], self.item[kept], self.at[kept], self.similarity)
 
 
-def _block(rows: list, n: int, least_words: int, similarity: float) -> Items:
-    known = [(r["item_id"], w) for r in rows if len(w := word_codes(r["text"])) >= max(n, least_words)]
-    runs = [run_codes(w, n) for _, w in known]
-    flat = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
-    item = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-    at = np.concatenate([np.arange(len(r)) for r in runs]) if runs else np.zeros(0, np.int64)
+def _block(rows: list, least_words: int, similarity: float) -> Items:
+    known = [(r["item_id"], w) for r in rows if len(w := word_codes(r["text"])) >= max(2, least_words)]
+    pairs = [pair_codes(w) for _, w in known]
+    flat = np.concatenate(pairs) if pairs else np.zeros(0, np.uint64)
+    item = np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
+    at = np.concatenate([np.arange(len(p)) for p in pairs]) if pairs else np.zeros(0, np.int64)
     order = np.argsort(flat, kind="stable")
-    return Items([i for i, _ in known], [w for _, w in known], flat[order], item[order], at[order],
-                 [int((1 - similarity) * len(w) + 1e-9) for _, w in known], n)
+    return Items([i for i, _ in known], [w for _, w in known], flat[order], item[order], at[order], similarity)
 
 
-def _count_runs(shared):
+def _count_pairs(shared):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         items = shared.value
-        sieve, distinct = items.sieve(), np.unique(items.runs)
+        sieve, distinct = items.sieve(), np.unique(items.pairs)
         total = np.zeros(len(distinct), np.int64)
         for batch in batches:
             for text in batch["text"]:
-                runs = run_codes(word_codes(text), items.n)
-                runs = runs[sieve[(runs & np.uint64(_SIEVE)).astype(np.int64)]]
-                at = np.minimum(np.searchsorted(distinct, runs), len(distinct) - 1)
-                np.add.at(total, at[distinct[at] == runs], 1)
+                pairs, _ = near_pairs(word_codes(text))
+                pairs = pairs[sieve[(pairs & np.uint64(_SIEVE)).astype(np.int64)]]
+                at = np.minimum(np.searchsorted(distinct, pairs), len(distinct) - 1)
+                np.add.at(total, at[distinct[at] == pairs], 1)
         found = np.flatnonzero(total)
-        yield pd.DataFrame({"run": distinct[found].view(np.int64), "n": total[found]})
+        yield pd.DataFrame({"pair": distinct[found].view(np.int64), "n": total[found]})
     return count
 
 
-def _copies(words: np.ndarray, seeds: Items, sieve: np.ndarray, similarity: float) -> Iterator[tuple]:
+def _copies(words: np.ndarray, seeds: Items, sieve: np.ndarray) -> Iterator[tuple]:
     """``(item, similarity, first word, words)`` of the best copy of each item."""
-    runs = run_codes(words, seeds.n)
-    spots = np.flatnonzero(sieve[(runs & np.uint64(_SIEVE)).astype(np.int64)])
-    low, high = (np.searchsorted(seeds.runs, runs[spots], side) for side in ("left", "right"))
+    pairs, spots = near_pairs(words)
+    hits = np.flatnonzero(sieve[(pairs & np.uint64(_SIEVE)).astype(np.int64)])
+    low, high = (np.searchsorted(seeds.pairs, pairs[hits], side) for side in ("left", "right"))
     begins = defaultdict(set)
-    for spot, a, b in zip(spots[low < high], low[low < high], high[low < high]):
+    for spot, a, b in zip(spots[hits[low < high]], low[low < high], high[low < high]):
         for k in range(a, b):
             begins[int(seeds.item[k])].add(int(spot - seeds.at[k]))
     for item, places in begins.items():
-        target, edits, best, until = seeds.words[item], seeds.edits[item], (0.0, 0, 0), None
-        own = run_codes(target, seeds.n)
+        target, best, until = seeds.words[item], (0.0, 0, 0), None
+        lacking, surplus = seeds.edits(item)
+        own = pair_codes(target)
         for place in sorted(places):
             if until is not None and place <= until:
                 continue  # lies in the passage just aligned
-            until = place + edits
-            first, last = max(0, place - 2 * edits), min(len(words), place + len(target) + 3 * edits)
-            if np.isin(own, runs[first:last]).sum() < seeds.needed(item):
+            until = place + lacking + surplus
+            first, last = max(0, place - surplus), min(len(words), until + lacking + len(target) + surplus)
+            if np.isin(own, near_pairs(words[first:last])[0]).sum() < seeds.needed(item):
                 continue
             score, a, b = align(target, words[first:last])
             best = max(best, (score, -(first + a), b - a))
-        if best[0] >= similarity:
+        if best[0] >= seeds.similarity:
             yield item, best[0], -best[1], best[2]
 
 
-def _find(shared, similarity: float):
+def _find(shared):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = shared.value
         sieve = seeds.sieve()
         for batch in batches:
             rows = [(doc_id, seeds.ids[item], *found) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                    for item, *found in _copies(word_codes(text.as_py()), seeds, sieve, similarity)]
+                    for item, *found in _copies(word_codes(text.as_py()), seeds, sieve)]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(_ARROW)], schema=_ARROW)
     return find
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, n: int = 3, similarity: float = 0.8, least_words: int = 8,
+def leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, least_words: int = 8,
           block_words: int = 1_000_000) -> DataFrame:
     """One row per document of ``docs (doc_id, text)`` and item of ``benchmark
     (item_id, text)`` that it copies with at least ``similarity``, with the
@@ -175,13 +186,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame, n: int = 3, similarity: float =
     blocks = max(1, ceil(words / block_words))
     for block in range(blocks):
         rows = benchmark.select("item_id", "text").where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        items = _block(rows.orderBy("item_id", "text").collect(), n, least_words, similarity)
+        items = _block(rows.orderBy("item_id", "text").collect(), least_words, similarity)
         if not items.ids:
             continue
-        counts = (docs.select("text").mapInPandas(_count_runs(spark.sparkContext.broadcast(items)), "run long, n long")
-                  .groupBy("run").agg(F.sum("n").alias("n")).toPandas())
+        counts = (docs.select("text").mapInPandas(_count_pairs(spark.sparkContext.broadcast(items)), "pair long, n long")
+                  .groupBy("pair").agg(F.sum("n").alias("n")).toPandas())
         seeds = items.rarest(counts)
-        part = docs.select("doc_id", "text").mapInArrow(_find(spark.sparkContext.broadcast(seeds), similarity), LEAK_SCHEMA)
+        part = docs.select("doc_id", "text").mapInArrow(_find(spark.sparkContext.broadcast(seeds)), LEAK_SCHEMA)
         found = part if found is None else found.union(part)
     return spark.createDataFrame([], LEAK_SCHEMA) if found is None else found
 
