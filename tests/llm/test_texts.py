@@ -187,6 +187,16 @@ def test_conversations_from_quotes(spark):
     assert quotes.conversations(table.where("message_id < 0")).count() == 0
 
 
+def test_parents_by_rare_lines_and_deeper_levels(spark):
+    # Made-up mail: greetings that all share, a lost reply, and conversations that run side by side.
+    messages = [(1, "Hi all,\nwho has the keys?\nI need them."), (2, "Hi all,\nlunch is at one."), (3, "> Hi all,\n> who has the keys?\nHi all,\nI do."),
+                (4, "> Hi all,\n> lunch is at one.\nHi all,\nI come."), (5, "> > Hi all,\n> > lunch is at one.\n> A reply that was lost.\nSo do I."),
+                (6, "> > who has the keys?\n> Hi all,\n> I do.\nThanks.")]
+    got = quotes.conversations(spark.createDataFrame(messages, "message_id long, text string")).collect()
+    assert {r.message_id: r.parent_id for r in got} == {1: None, 2: None, 3: 1, 4: 2, 5: 2, 6: 3}
+    assert {r.message_id: r.conversation_id for r in got} == {1: 1, 3: 1, 6: 1, 2: 2, 4: 2, 5: 2}
+
+
 def test_a_long_line_of_replies(spark):
     rows = [(i, f"> word{i - 1}\nword{i}") for i in range(70)]
     got = quotes.conversations(spark.createDataFrame(rows, "message_id long, text string"), 16).collect()
