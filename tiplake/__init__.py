@@ -2,7 +2,7 @@
 
 Raw trip files are landed, profiled, cleaned and partitioned; features are
 built with zone encodings and zone-history windows and split by time;
-boosted-tree regressors are trained with Spark ML and compared with simple
+boosted-tree regressors are trained by Spark jobs and compared with simple
 baselines; tables and streams are scored; errors are analysed and a quality
 gate decides promotion.  Side jobs report on landed files, service logs,
 training runs, audit events, storage inventory and costs.

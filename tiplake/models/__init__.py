@@ -1,2 +1,2 @@
-"""Boosted-tree tip models on Spark ML: training, early stopping, scoring,
+"""Boosted-tree tip models: training, early stopping, scoring,
 evaluation, importance and promotion."""
