@@ -8,13 +8,14 @@ import os
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tiplake.models import boosting as gb
 from tiplake.models.evaluation import batch_score, holdout_report, scorecard_metrics
-from tiplake.models.trees import BoostedTrees
+from tiplake.models.trees import BoostedTrees, Tree
 from tiplake.plans import models as plans, stages
 
 SMALL = gb.BoostParams(max_rounds=12, patience=3, max_leaves=15, min_rows_per_leaf=20)
@@ -144,6 +145,26 @@ def test_first_tree_equals_a_plain_search(spark):
     assert np.allclose(scored, want, atol=1e-5)
 
 
+def test_whole_arrays_lead_rows_to_their_leaves():
+    """Predictions equal those of a walk from node to node, for a lopsided tree of 300 leaves."""
+    rng = np.random.default_rng(1)
+    tree, x = Tree(), rng.normal(size=(500, 3))
+    ends = [0]
+    for _ in range(299):
+        node = ends.pop(int(rng.integers(max(0, len(ends) - 9), len(ends))))
+        tree.feature[node], tree.threshold[node] = int(rng.integers(3)), float(rng.choice(x.ravel()))
+        tree.left[node], tree.right[node] = pair = tree.leaf(float(rng.normal())), tree.leaf(float(rng.normal()))
+        ends += pair
+    want = []
+    for row in x:
+        node = 0
+        while tree.left[node] != node:
+            node = (tree.left if row[tree.feature[node]] <= tree.threshold[node] else tree.right)[node]
+        want.append(1.0 + tree.value[node])
+    model = BoostedTrees(["a", "b", "c"], 1.0, [tree])
+    assert model.predict(model.bins(pd.DataFrame(x))).tolist() == want
+
+
 def test_no_rows_to_fit(splits):
     assert gb.fit_early_stopped(splits[0].limit(0), SMALL).rounds == 0
 
