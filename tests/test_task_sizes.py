@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tiplake.operators.features import attach_encoding, zone_history
+from tiplake.operators.ordered import latest_before
 from tiplake.plans import stages
 from tiplake.sources import tables
 
@@ -38,3 +41,25 @@ def test_shuffles_grow_with_the_trip_files(spark, scratch, monkeypatch):
         assert int(spark.conf.get(setting)) >= 50
     finally:
         spark.conf.set(setting, before)
+
+
+def test_a_busy_zone_is_spread_over_tasks(spark):
+    """All trips are in one zone. Joins are not turned into broadcasts by their size, as with large tables."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    second = F.expr("timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, 0, id)")
+    trips = spark.range(4000).select(F.col("id").alias("trip_id"), F.expr("int(id div 4000) + 7").alias("pulocationid"), F.lit(9.0).alias("fare_amount"),
+                                     F.lit(1.0).alias("tip_amount"), second.alias("tpep_pickup_datetime"))
+    rates = trips.groupBy("pulocationid").agg(F.avg("tip_amount").alias("zone_tip_rate"))
+    at = "tpep_pickup_datetime"
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for found in (attach_encoding(zone_history(trips, rows_per_slice=250), rates),
+                      latest_before(trips, trips, "pulocationid", at, at, "trip_id", rows_per_slice=500)):
+            sizes = Counter(r["task"] for r in found.withColumn("task", F.spark_partition_id()).collect())
+            assert sizes.total() == 4000 and max(sizes.values()) <= 2000
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
