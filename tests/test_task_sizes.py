@@ -63,3 +63,10 @@ def test_a_busy_zone_is_spread_over_tasks(spark):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_stages_bound_what_a_task_reads_and_sorts(spark, scratch):
+    spark.range(10).write.parquet(f"{scratch}/trip_records.parquet")
+    stages.stage_path(spark, scratch, "any")
+    for setting, value in stages.TASK_SETTINGS.items():
+        assert spark.conf.get(setting) == value
