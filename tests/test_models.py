@@ -192,3 +192,24 @@ def test_promotion_runs_both_branches(spark):
     approvals = glob.glob(f"{runs}/*/pipeline/*/approved/approved.json")
     assert len(approvals) >= 1
     assert all(os.path.exists(os.path.join(os.path.dirname(a), "model", "trees.json")) for a in approvals)
+
+
+@pytest.mark.parametrize("leaves", [1, 40, 64, 150])
+def test_swapped_features_score_like_changed_rows(leaves):
+    """All swaps of a row are scored together, in trees of any size."""
+    rng, trees = np.random.default_rng(leaves), []
+    for _ in range(3):
+        tree = Tree(value=[0.5])
+        for _ in range(leaves - 1):
+            node = int(rng.choice([i for i, left in enumerate(tree.left) if left == i]))
+            tree.feature[node], tree.threshold[node] = int(rng.integers(4)), float(rng.integers(20))
+            tree.left[node], tree.right[node] = tree.leaf(rng.random()), tree.leaf(rng.random())
+        trees.append(tree)
+    model = BoostedTrees(list("abcde"), 1.0, trees)
+    own, other = (model.bins(pd.DataFrame(rng.integers(0, 21, (500, 5)), columns=model.features)) for _ in range(2))
+    got = model.predict_swapped(own, other)
+    assert (got[0] == model.predict(own)).all()
+    for i in range(5):
+        changed = own.copy()
+        changed[i] = other[i]
+        assert (got[i + 1] == model.predict(changed)).all()
