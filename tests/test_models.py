@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tiplake.models import boosting as gb
+from tiplake.models import boosting as gb, trees
 from tiplake.models.evaluation import batch_score, holdout_report, scorecard_metrics
 from tiplake.models.trees import BoostedTrees, Tree
 from tiplake.plans import models as plans, stages
@@ -145,6 +145,30 @@ def test_first_tree_equals_a_plain_search(spark):
     assert np.allclose(scored, want, atol=1e-5)
 
 
+@pytest.mark.parametrize("leaves,most_rows", [(31, 5000), (31, 900), (200, 900)])
+def test_small_leaves_grow_in_one_task(monkeypatch, leaves, most_rows):
+    """The tree is the same as with a pass over all rows for each level, and takes fewer passes."""
+    monkeypatch.setattr(trees, "_LEAF", most_rows)
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 16, (4, 5000)).astype(np.uint8)
+    block = trees.Block(bins, rng.normal(size=5000) + bins[0] * bins[1] * 0.1 + (bins[2] > 13) * 5, 5000, np.zeros(0, np.uint64))
+    limits, passes = {"max_leaves": leaves, "least_rows": 10, "l2": 1.0, "features": np.arange(4)}, []
+
+    def histograms(tree: Tree, wanted: list[int]) -> dict:
+        passes.append(len(wanted))
+        return trees._by_leaf(trees._measure(block, tree, wanted, 0, 1, 16), wanted, 16)
+
+    def subtrees(tree: Tree, wanted: list[int], least_gain: float) -> dict:
+        rows = trees._rows_by_leaf(block, tree, wanted, 0, 1)
+        return {wanted[i]: part for i, part in trees._grow_leaves(rows, 16, least_gain=least_gain, **limits)}
+
+    root = histograms(Tree(), [0])[0]
+    want, before = trees.grow(histograms, root, **limits), len(passes)
+    got = trees.grow(histograms, root, subtrees=subtrees, **limits)
+    assert got == want and len(want.gains) >= 30
+    assert len(passes) - before < before - 1
+
+
 def test_whole_arrays_lead_rows_to_their_leaves():
     """Predictions equal those of a walk from node to node, for a lopsided tree of 300 leaves."""
     rng = np.random.default_rng(1)
