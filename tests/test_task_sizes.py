@@ -7,8 +7,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tiplake.operators.drift import feature_drift
 from tiplake.operators.features import attach_encoding, zone_history
-from tiplake.operators.ordered import latest_before
+from tiplake.operators.ordered import latest_before, values_at
 from tiplake.plans import stages
 from tiplake.sources import tables
 
@@ -65,6 +66,23 @@ def test_a_busy_zone_is_spread_over_tasks(spark):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def test_values_of_a_feature_stay_spread(spark, capsys):
+    """Only ranges of values and finished rows are brought together, never all values of a feature."""
+    values = spark.range(2000).select(F.lit("fare").alias("feature"), F.col("id").cast("double").alias("fare"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"  # joins are not turned into broadcasts by their size, as with large tables
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        values_at(values, "feature", "fare", F.array(F.lit(9))).explain()
+        joins = [line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin" in line]
+        assert len(joins) == 1 and "_range" in joins[0]
+        feature_drift(values, values, ["fare"]).explain()
+        joins = [line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin" in line and "_range" not in line]
+        assert len(joins) == 1
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_stages_bound_what_a_task_reads_and_sorts(spark, scratch):
     spark.range(10).write.parquet(f"{scratch}/trip_records.parquet")
     stages.stage_path(spark, scratch, "any")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +26,12 @@ def feature_drift(train: DataFrame, serving: DataFrame, features: list[str]) ->
     deciles = F.transform(F.sequence(F.lit(1), F.lit(BINS - 1)), lambda k: F.ceil(k * F.col("_n") / BINS))
     cuts = (values_at(long(train, "train"), "feature", "value", deciles)
             .groupBy("feature").agg(F.collect_list("value").alias("cuts")))
-    known_cuts = F.coalesce("cuts", F.array().cast("array<double>"))  # none without training values
-    tenth = F.when(F.col("value").isNotNull(), F.size(F.filter(known_cuts, lambda c: c < F.col("value"))))
-    # One row per feature and bin; missing values have a bin of their own, NULL.
+    below = [F.coalesce((F.get("cuts", F.lit(k)) < F.col("value")).cast("int"), F.lit(0)) for k in range(BINS - 1)]  # 0 without such a cut
+    tenth = F.when(F.col("value").isNotNull(), reduce(add, below))
+    # One row per feature and bin; missing values have a bin of their own, NULL. The few cuts are
+    # broadcast, as a shuffle by feature would bring all its values to one task.
     sides = ("train", "serving")
-    bins = (values.join(cuts, "feature", "left").groupBy("feature", tenth.alias("bin"))
+    bins = (values.join(F.broadcast(cuts), "feature", "left").groupBy("feature", tenth.alias("bin"))
             .agg(*[F.count_if(F.col("side") == s).alias(s) for s in sides],
                  *[F.sum(F.when(F.col("side") == s, F.col("value"))).alias(f"{s}_sum") for s in sides]))
     present = F.col("bin").isNotNull()
